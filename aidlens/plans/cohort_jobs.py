@@ -14,6 +14,13 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging layer of the folder, built once and then read from its written copy."""
+    from aidlens.plans.layers import staging_layer
+    return staging_layer(spark, data_dir)
+
+
+def staging_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging layer as one lazy plan from the raw extracts."""
     apps, aw, codes = _inputs(spark, data_dir)
     return cohort.cohort_staging(apps, aw, codes)
 
@@ -23,7 +30,7 @@ def analytic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_cohort_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging(spark, data_dir).select(*cohort.STAGING_COLUMNS)
+    return staging_plan(spark, data_dir).select(*cohort.STAGING_COLUMNS)
 
 
 def build_analytic_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +39,7 @@ def build_analytic_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_year_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     apps, aw, codes = _inputs(spark, data_dir)
-    return cohort.etl_year_metrics(apps, aw, codes)
+    return cohort.etl_year_metrics(apps, aw, codes, staging=staging(spark, data_dir))
 
 
 def award_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
