@@ -229,10 +229,9 @@ def feature_histograms(analytic: DataFrame, specs=(("nem", 60, None), ("edad", 4
 
 
 def school_group(col: str = "cod_depe") -> F.Column:
-    expr = None
-    for code, grp in SCHOOL_GROUPS.items():
-        expr = F.when(F.col(col) == code, grp) if expr is None else expr.when(F.col(col) == code, grp)
-    return expr.otherwise(SCHOOL_UNKNOWN)
+    """Recode school type with one map lookup (compact when inlined into many slots)."""
+    m = F.create_map(*[x for code, grp in SCHOOL_GROUPS.items() for x in (F.lit(code), F.lit(grp))])
+    return F.coalesce(F.try_element_at(m, F.col(col).cast("int")), F.lit(SCHOOL_UNKNOWN))
 
 
 def rate_by_school_group(analytic: DataFrame) -> DataFrame:
