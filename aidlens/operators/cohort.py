@@ -246,3 +246,10 @@ def etl_year_metrics(applications: DataFrame, awards: DataFrame, award_codes: Da
         *[F.coalesce(c, z).alias(c) for c in ("matched_valid", "matched_only_unknown", "unmatched")],
         F.round(F.when(den > 0, 100.0 * F.coalesce("matched_valid", z) / den), 4).alias("positive_rate_pct"),
         F.coalesce("multi_award", z).alias("multi_award"))
+
+
+def approx_distinct_applicants(applications: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Distinct stripped keys per (anio, track) by HyperLogLog++; rows stay exact."""
+    return applications.groupBy("anio", "proceso").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct(clean_key("mrun"), rsd).cast("double").alias("persons"))

@@ -112,3 +112,7 @@ def award_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_key_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.duplicate_key_gate(T.applications(spark, data_dir))
+
+
+def approx_distinct_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort.approx_distinct_applicants(T.applications(spark, data_dir))

@@ -1,0 +1,56 @@
+"""Exactly-once building blocks for ``foreachBatch`` sinks.
+
+Every output and state table is written under a ``batch_id`` partition with dynamic
+overwrite, so a micro-batch replayed after a failure rewrites the same partition instead of
+appending twice.  A batch reads only what earlier batches committed (``batch_id < N``)."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple = ()) -> None:
+    (df.withColumn("batch_id", F.lit(int(batch_id)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id", *partition_by).parquet(path))
+
+
+def committed(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """Rows written by batches before ``before`` (all when None); empty if nothing yet."""
+    if not os.path.isdir(path) or not any(n.startswith("batch_id=") for n in os.listdir(path)):
+        return spark.createDataFrame([], schema)
+    df = spark.read.parquet(path)
+    if before is not None:
+        df = df.where(F.col("batch_id") < before)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def latest_version(spark: SparkSession, path: str, schema: StructType, before: int) -> DataFrame:
+    """A state table as last written by a batch before ``before``."""
+    if not os.path.isdir(path):
+        return spark.createDataFrame([], schema)
+    ids = sorted(int(n.split("=", 1)[1]) for n in os.listdir(path) if n.startswith("batch_id="))
+    ids = [i for i in ids if i < before]
+    if not ids:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/batch_id={ids[-1]}")
+
+
+def last_batch(path: str) -> int:
+    if not os.path.isdir(path):
+        return -1
+    ids = [int(n.split("=", 1)[1]) for n in os.listdir(path) if n.startswith("batch_id=")]
+    return max(ids) if ids else -1
+
+
+def run_available(stream: DataFrame, checkpoint: str, handler) -> None:
+    """Process everything available now through ``handler(batch_df, batch_id)`` and stop."""
+    q = (stream.writeStream.trigger(availableNow=True).option("checkpointLocation", checkpoint)
+         .foreachBatch(handler).start())
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
