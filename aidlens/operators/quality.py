@@ -48,8 +48,8 @@ def align_birth_date_columns(applications: DataFrame) -> DataFrame:
     b = F.col("fec_nac_alu") if "fec_nac_alu" in have else F.lit(None).cast("string")
     text = F.coalesce(a, b)
     s = ustrip(text)
-    iso = F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, F.lit("yyyy-MM-dd")))
-    dmy = F.when(s.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(s, F.lit("dd/MM/yyyy")))
+    iso = F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
+    dmy = F.when(s.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(s, "dd/MM/yyyy"))
     src = F.when(a.isNotNull(), "fec_nac").when(b.isNotNull(), "fec_nac_alu")
     return applications.select("anio", "mrun", text.alias("fec_nac"), F.coalesce(iso, dmy).alias("birth_date"),
                                src.alias("source_column"))
