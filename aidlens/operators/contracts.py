@@ -145,16 +145,34 @@ def duplicate_key_gate(applications: DataFrame, track: str = REQUIRED_TRACK) ->
             .withColumn("passed", F.col("duplicated_keys") == 0))
 
 
-def year_gate(applications: DataFrame, awards: DataFrame) -> DataFrame:
+def year_gate(applications: DataFrame, awards: DataFrame, track: str = REQUIRED_TRACK) -> DataFrame:
     """Years whose build may proceed: no contract error in either extract and unique keys.
 
-    One row per applications year with ``passed``; tiny (one row per year)."""
-    app_err = (applicant_contract_check(applications).where((F.col("severity") == "error") & F.col("failed"))
-               .select("anio").distinct().withColumn("_app_err", F.lit(True)))
-    awd_err = (award_contract_check(awards).where((F.col("severity") == "error") & F.col("failed"))
-               .select("anio").distinct().withColumn("_awd_err", F.lit(True)))
-    gate = duplicate_key_gate(applications).select("anio", F.col("passed").alias("_keys_ok"))
-    years = applications.select("anio").distinct()
-    return (years.join(gate, "anio", "left").join(app_err, "anio", "left").join(awd_err, "anio", "left")
-            .select("anio", (F.coalesce("_keys_ok", F.lit(True)) & F.col("_app_err").isNull()
-                             & F.col("_awd_err").isNull()).alias("passed")))
+    Only the error conditions are computed: one aggregate pass over each extract for
+    presence, track and domain checks, and one pass over the track's keys for duplicates.
+    The result has one row per applications year."""
+    have = set(applications.columns)
+    domain_bad = F.lit(False)
+    for c, (lo, hi) in INGEST_DOMAINS.items():
+        if c in have:
+            v = parse_decimal(c)
+            domain_bad = domain_bad | (v.isNotNull() & ((v != F.floor(v)) | (v < lo) | (v > hi)))
+    in_track = (F.col("proceso") == track) if "proceso" in have else F.lit(False)
+    app = applications.groupBy("anio").agg(
+        *_present_flags(applications, APPLICANT_REQUIRED + BIRTH_DATE_ALIASES),
+        count_if(in_track).alias("_fuas"), count_if(domain_bad).alias("_domain"))
+    missing = F.size(_missing_list(APPLICANT_REQUIRED))
+    no_birth = (F.col("_p_fec_nac") == 0) & (F.col("_p_fec_nac_alu") == 0)
+    app_ok = app.select("anio", ((missing == 0) & ~no_birth & (F.col("_fuas") > 0) & (F.col("_domain") == 0))
+                        .alias("_app_ok"))
+    awd = awards.groupBy("anio").agg(*_present_flags(awards, AWARD_REQUIRED))
+    awd_ok = awd.select("anio", (F.size(_missing_list(AWARD_REQUIRED)) == 0).alias("_awd_ok"))
+    if "mrun" in have:
+        keys = (applications.where(in_track).select("anio", clean_key("mrun").alias("_key"))
+                .where(F.col("_key").isNotNull()).groupBy("anio", "_key").agg(F.count(F.lit(1)).alias("_n")))
+        dup_years = keys.where(F.col("_n") > 1).select("anio").distinct().withColumn("_dup", F.lit(True))
+    else:
+        dup_years = app_ok.select("anio").where(F.lit(False)).withColumn("_dup", F.lit(True))
+    j = app_ok.join(awd_ok, "anio", "left").join(dup_years, "anio", "left")
+    return j.select("anio", (F.col("_app_ok") & F.coalesce(F.col("_awd_ok"), F.lit(True))
+                             & F.col("_dup").isNull()).alias("passed"))

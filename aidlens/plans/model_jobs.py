@@ -109,9 +109,16 @@ GRID_COLUMNS = ["model", "group_cod_depe", "include_etnia", "roc_auc", "average_
 GRID_MODELS = ["logistic_regression", "decision_tree", "random_forest", "naive_bayes"]
 
 
+_GRIDS: dict = {}
+
+
 def train_baseline_grid(spark: SparkSession, data_dir: str, save: bool = True) -> DataFrame:
     """Four classifiers × school-type recode × ethnicity, plus two trivial baselines, all on
-    the same split at threshold 0.5.  Only the 18 metric rows reach the driver."""
+    the same split at threshold 0.5.  Only the 18 metric rows reach the driver; the written
+    leaderboard is reused by later jobs on the same folder."""
+    k = _key(spark, data_dir)
+    if k in _GRIDS:
+        return spark.read.parquet(_GRIDS[k])
     train, valid = _train_valid(spark, data_dir)
     out_dir = work_dir(spark, f"grid-{uuid.uuid4().hex}")
     rows = []
@@ -133,13 +140,23 @@ def train_baseline_grid(spark: SparkSession, data_dir: str, save: bool = True) -
               "balanced_accuracy double, recall double, precision double, f1 double, fnr double, accuracy double, "
               "fit_seconds double")
     grid = spark.createDataFrame(rows, schema)
-    if save:
-        grid.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/leaderboard")
-    return grid
+    grid.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/leaderboard")
+    _GRIDS[k] = f"{out_dir}/leaderboard"
+    winners = variant_winners_of_grid(spark.read.parquet(_GRIDS[k]))
+    winners.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/winners")
+    return spark.read.parquet(_GRIDS[k])
+
+
+def variant_winners_of_grid(grid: DataFrame) -> DataFrame:
+    """Winners of the variant grid by the three criteria (trivial baselines excluded)."""
+    board = grid.where(F.col("model").isin(*GRID_MODELS)).withColumn("variant", F.concat_ws("/", "model", F.col("group_cod_depe").cast("string"),
+                                                   F.col("include_etnia").cast("string")))
+    board = board.withColumn("goals_met", E.goals_met()).withColumn("anio", F.lit(TRAIN_YEAR))
+    return E.variant_winners(board.withColumnRenamed("variant", "model_version"))
 
 
 def ablation_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    grid = train_baseline_grid(spark, data_dir, save=False).where(F.col("model").isin(*GRID_MODELS))
+    grid = train_baseline_grid(spark, data_dir).where(F.col("model").isin(*GRID_MODELS))
     out = None
     for opt in ("group_cod_depe", "include_etnia"):
         for met in ("roc_auc", "balanced_accuracy", "f1", "recall"):
