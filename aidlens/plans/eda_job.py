@@ -29,8 +29,10 @@ def write_profile_report(a: DataFrame, out_dir: str) -> DataFrame:
     index = None
     for name, fn in SECTIONS.items():
         path = f"{out_dir}/{name}"
-        fn(a).write.mode("overwrite").partitionBy(P.Y).json(path)
-        written = a.sparkSession.read.json(path).groupBy(P.Y).agg(F.count(F.lit(1)).alias("rows"))
+        section = fn(a)
+        section.write.mode("overwrite").partitionBy(P.Y).json(path)
+        written = (a.sparkSession.read.schema(section.schema).json(path)
+                   .groupBy(P.Y).agg(F.count(F.lit(1)).alias("rows")))
         part = written.select(F.col(P.Y).cast("int").alias(P.Y), F.lit(name).alias("section"), "rows",
                               F.lit(path).alias("path"))
         index = part if index is None else index.unionByName(part)

@@ -50,6 +50,15 @@ def _train_valid(spark, data_dir, year=TRAIN_YEAR):
     return s.where(F.col("split") == "train").drop("split"), s.where(F.col("split") == "valid").drop("split")
 
 
+def trainable(train: DataFrame) -> bool:
+    """A model needs both label values among training rows with complete features."""
+    rows = FT.complete_rows(train, FT.NUMERIC + FT.ORDINAL)
+    return rows.select(FT.LABEL).distinct().limit(2).count() == 2
+
+
+SCORES_SCHEMA = "obtuvo_beneficio int, probability double"
+
+
 def rare_category_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.rare_category_fit(year_rows(spark, data_dir))
 
@@ -73,6 +82,8 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _model_query(spark, data_dir, kind, n_trees=FROZEN_TREES):
     train, valid = _train_valid(spark, data_dir)
+    if not trainable(train):
+        return spark.createDataFrame([], SCORES_SCHEMA)
     model, design, scored, _ = MD.fit_and_score(kind, train, valid, n_trees=n_trees)
     path = work_dir(spark, f"models-{uuid.uuid4().hex}/{kind}")
     model.write().overwrite().save(path)
@@ -98,6 +109,9 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     train, valid = _train_valid(spark, data_dir)
+    if train.limit(1).count() == 0:
+        return spark.createDataFrame([], "majority int, tp long, fp long, tn long, fn long, recall double, "
+                                         "precision double, f1 double, roc_auc double")
     m, scored = MD.majority_scores(train, valid)
     met = E.threshold_metrics(scored.withColumn("_g", F.lit(1)), ["_g"], 0.5)
     return met.select(F.lit(m).alias("majority"), "tp", "fp", "tn", "fn", "recall", "precision", "f1",
@@ -122,6 +136,11 @@ def train_baseline_grid(spark: SparkSession, data_dir: str, save: bool = True) -
     train, valid = _train_valid(spark, data_dir)
     out_dir = work_dir(spark, f"grid-{uuid.uuid4().hex}")
     rows = []
+    schema = ("model string, group_cod_depe boolean, include_etnia boolean, roc_auc double, average_precision double, "
+              "balanced_accuracy double, recall double, precision double, f1 double, fnr double, accuracy double, "
+              "fit_seconds double")
+    if not trainable(train):
+        return spark.createDataFrame([], schema)
     for kind in GRID_MODELS:
         for grp in (False, True):
             for eth in (False, True):
@@ -136,9 +155,6 @@ def train_baseline_grid(spark: SparkSession, data_dir: str, save: bool = True) -
         m = MD.metrics_row(scored)
         rows.append((name, False, False, m["roc_auc"] if name == "stratified" else 0.5, m["average_precision"],
                      m["balanced_accuracy"], m["recall"], m["precision"], m["f1"], m["fnr"], m["accuracy"], 0.0))
-    schema = ("model string, group_cod_depe boolean, include_etnia boolean, roc_auc double, average_precision double, "
-              "balanced_accuracy double, recall double, precision double, f1 double, fnr double, accuracy double, "
-              "fit_seconds double")
     grid = spark.createDataFrame(rows, schema)
     grid.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/leaderboard")
     _GRIDS[k] = f"{out_dir}/leaderboard"
@@ -170,6 +186,10 @@ def ablation_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_forest_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     train, valid = _train_valid(spark, data_dir)
     rows = []
+    tune_schema = ("group_cod_depe boolean, class_weight string, roc_auc double, threshold double, f1 double, "
+                   "recall double, precision double, balanced_accuracy double, winner boolean")
+    if not trainable(train):
+        return spark.createDataFrame([], tune_schema)
     for grp in (False, True):
         for cw in ("none", "balanced"):
             _, _, scored, _ = MD.fit_and_score("random_forest", train, valid, False, grp, FROZEN_TREES,
@@ -182,17 +202,20 @@ def tune_forest_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     order = sorted(range(len(rows)), key=lambda i: (-(rows[i][2] or 0), -rows[i][7], -rows[i][4]))
     win = order[0]
     data = [(*r, i == win) for i, r in enumerate(rows)]
-    return spark.createDataFrame(data, "group_cod_depe boolean, class_weight string, roc_auc double, threshold double, "
-                                       "f1 double, recall double, precision double, balanced_accuracy double, "
-                                       "winner boolean")
+    return spark.createDataFrame(data, tune_schema)
 
 
-def frozen_model(spark: SparkSession, data_dir: str, year: int = TRAIN_YEAR) -> dict:
-    """Validate, refit on the whole year and save the forest; memoised per data folder."""
+def frozen_model(spark: SparkSession, data_dir: str, year: int = TRAIN_YEAR) -> dict | None:
+    """Validate, refit on the whole year and save the forest; memoised per data folder.
+
+    None when the year has no trainable rows (for example when its build was stopped)."""
     k = _key(spark, data_dir, year)
     if k in _FROZEN:
         return _FROZEN[k]
     train, valid = _train_valid(spark, data_dir, year)
+    if not trainable(train):
+        _FROZEN[k] = None
+        return None
     _, _, scored, _ = MD.fit_and_score("random_forest", train, valid, n_trees=FROZEN_TREES)
     s = scored.withColumn("_g", F.lit(1))
     val = E.threshold_metrics(s, ["_g"], MD.FROZEN_THRESHOLD).join(E.roc_auc(s, ["_g"]), "_g").collect()[0]
@@ -226,6 +249,8 @@ MANIFEST_SCHEMA = ("model_version string, training_year int, rows bigint, positi
 
 def freeze_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     f = frozen_model(spark, data_dir)
+    if f is None:
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
     m = f["manifest"]
     cols = [c.split()[0] for c in MANIFEST_SCHEMA.split(", ")]
     return spark.createDataFrame([tuple(m[c] for c in cols)], MANIFEST_SCHEMA)
@@ -240,8 +265,14 @@ def score_table(df: DataFrame, frozen: dict, keep: list[str]) -> DataFrame:
                     (F.col("probability") >= F.lit(MD.FROZEN_THRESHOLD)).cast("int").alias("predicted"))
 
 
+BATCH_SCORES_SCHEMA = ("anio int, mrun string, model_version string, probability double, probability_pct double, "
+                       "predicted int")
+
+
 def score_applicants_batch(spark: SparkSession, data_dir: str, year: int = SCORE_YEAR) -> DataFrame:
     frozen = frozen_model(spark, data_dir)
+    if frozen is None:
+        return spark.createDataFrame([], BATCH_SCORES_SCHEMA)
     rows = FT.complete_rows(staging(spark, data_dir).where(F.col("anio") == year), MODEL_FEATURES)
     return score_table(rows, frozen, ["anio", "mrun"])
 
