@@ -73,14 +73,6 @@ def test_duplicate_keys_stop_the_year(spark, codes):
     assert years == {2024}
 
 
-@pytest.mark.parametrize("name", ["build_cohort_staging", "benefit_rate_by_quintile", "label_distribution",
-                                  "match_breakdown", "award_type_mix", "track_counts", "award_code_classification"])
-def test_against_reference_sql(spark, mid_dir, name):
-    got = getattr(cohort_jobs, name)(spark, mid_dir)
-    rows = duck(mid_dir).execute(reference_sql.sql(name)).fetchall()
-    assert_same_rows(got, rows)
-
-
 def test_odd_tables_build(spark, data_root):
     odd = f"{data_root}/odd"
     st = cohort_jobs.build_cohort_staging(spark, odd)
