@@ -61,8 +61,18 @@ def test_log_windows_equal_batch_counts(spark, mid_dir):
     log = spark.read.parquet(f"{mid_dir}/request_log.parquet")
     out = tempfile.mkdtemp(prefix="aidlens-logwin-")
     src = tempfile.mkdtemp(prefix="aidlens-log-src-")
-    log.repartitionByRange(3, "shipped_at").sortWithinPartitions("shipped_at").write.parquet(f"{src}/log")
-    S.log_window_stream(spark, f"{src}/log/*.parquet", log.schema, out)
+    q = log.select(F.percentile_approx("shipped_at", [0.33, 0.66]).alias("q")).collect()[0].q
+    bounds = [None, *q, None]
+    for i in range(3):  # written one after another, so file times follow shipped_at
+        part = log
+        if bounds[i] is not None:
+            part = part.where(F.col("shipped_at") >= F.lit(bounds[i]))
+        if bounds[i + 1] is not None:
+            part = part.where(F.col("shipped_at") < F.lit(bounds[i + 1]))
+        part.coalesce(1).write.parquet(f"{src}/p{i}")
+        name = [f for f in os.listdir(f"{src}/p{i}") if f.endswith(".parquet")][0]
+        os.rename(f"{src}/p{i}/{name}", f"{src}/log-{i}.parquet")
+    S.log_window_stream(spark, f"{src}/log-*.parquet", log.schema, out)
     S.flush_windows(spark, out)
     got = S.window_output(spark, out)
     assert got.count() == got.select("window_start", "path").distinct().count()
