@@ -116,3 +116,34 @@ def duplicate_key_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.approx_distinct_applicants(T.applications(spark, data_dir))
+
+
+def write_analytic(analytic_df: DataFrame, path: str) -> None:
+    """Write the analytic layer partitioned by year, replacing only the years written.
+
+    Refuses a key column and any label other than 0 or 1 (a few offending rows at most
+    reach the driver)."""
+    cohort.assert_no_key(analytic_df)
+    bad = analytic_df.where(F.col("obtuvo_beneficio").isNull() | ~F.col("obtuvo_beneficio").isin(0, 1)).limit(1).count()
+    if bad:
+        raise ValueError("analytic layer holds labels other than 0 or 1")
+    (analytic_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("anio_proceso").parquet(path))
+
+
+def publish_cohort(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The cohort build with its outputs: staging by year, the analytic layer by year, the
+    rows set aside for a null key, and each year's run metrics.  Stopped years write nothing,
+    and rerunning replaces only the years rebuilt."""
+    apps, aw, codes = _inputs(spark, data_dir)
+    st = staging(spark, data_dir)
+    (st.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("anio")
+     .parquet(f"{out_dir}/staging"))
+    write_analytic(cohort.analytic_layer(spark.read.parquet(f"{out_dir}/staging")).select(*cohort.ANALYTIC_COLUMNS),
+                   f"{out_dir}/analytic")
+    (cohort.null_key_rows(apps).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("anio").parquet(f"{out_dir}/set_aside_null_keys"))
+    metrics = cohort.etl_year_metrics(apps, aw, codes, staging=st)
+    metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("anio").json(
+        f"{out_dir}/run_metrics")
+    return spark.read.schema(metrics.schema).json(f"{out_dir}/run_metrics")

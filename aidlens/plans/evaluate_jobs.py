@@ -127,10 +127,11 @@ def model_policy_decision(spark: SparkSession, data_dir: str, model_version: str
 
 def year_over_year_monitoring(spark: SparkSession, data_dir: str, model_version: str = FROZEN_MODEL,
                               b: int = DEV_YEAR, c: int = HOLDOUT_YEAR) -> DataFrame:
-    drift, decay = _reports(spark, data_dir, model_version, b, c)
-    status = M.monitoring_status(drift, decay, model_version)
-    policy = M.policy_decision(status)
-    return M.year_over_year_summary(drift, decay, status, policy, model_version, b, c)
+    from aidlens.plans.monitoring_job import load_summary, write_reports
+    from aidlens.session import work_dir
+    import uuid
+    out = work_dir(spark, f"monitoring-{uuid.uuid4().hex}")
+    return load_summary(spark, write_reports(spark, data_dir, out, model_version, b, c))
 
 
 def monitoring_artifact_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -237,6 +237,9 @@ def frozen_model(spark: SparkSession, data_dir: str, year: int = TRAIN_YEAR) ->
                 "max_depth": 12, "min_leaf": 10, "features": ",".join(MODEL_FEATURES), "data_fingerprint": data_fp,
                 "roc_auc": val["roc_auc"], "recall": val["recall"], "f1": val["f1"]}
     spark.createDataFrame([manifest]).coalesce(1).write.mode("overwrite").json(f"{path}/manifest")
+    # The published-figure comparison is recorded beside the model, never enforced.
+    observed = E.holdout_table(s, ["_g"], MD.FROZEN_THRESHOLD)
+    E.reproduction_check(observed).coalesce(1).write.mode("overwrite").json(f"{path}/reproduction_check")
     spark.createDataFrame([(design.to_json(),)], "design string").coalesce(1).write.mode("overwrite").json(f"{path}/design")
     _FROZEN[k] = {"path": path, "model": model, "design": design, "manifest": manifest}
     return _FROZEN[k]
@@ -274,7 +277,12 @@ def score_applicants_batch(spark: SparkSession, data_dir: str, year: int = SCORE
     if frozen is None:
         return spark.createDataFrame([], BATCH_SCORES_SCHEMA)
     rows = FT.complete_rows(staging(spark, data_dir).where(F.col("anio") == year), MODEL_FEATURES)
-    return score_table(rows, frozen, ["anio", "mrun"])
+    path = f"{frozen['path']}/scores"
+    (score_table(rows, frozen, ["anio", "mrun"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("anio", "model_version").parquet(path))
+    (unscorable_applicants(spark, data_dir, year).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("anio").parquet(f"{frozen['path']}/unscorable"))
+    return spark.read.parquet(path).where(F.col("anio") == year).select(*[c.split()[0] for c in BATCH_SCORES_SCHEMA.split(", ")])
 
 
 def unscorable_applicants(spark: SparkSession, data_dir: str, year: int = SCORE_YEAR) -> DataFrame:

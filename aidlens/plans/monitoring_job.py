@@ -56,7 +56,9 @@ def store_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     from aidlens.plans import evaluate_jobs as J
     out = work_dir(spark, f"monitoring-{uuid.uuid4().hex}")
     stored = load_summary(spark, write_reports(spark, data_dir, out))
-    generated = J.year_over_year_monitoring(spark, data_dir)
+    drift, decay = J._reports(spark, data_dir, "forest-2024a", 2024, 2025)
+    status = M.monitoring_status(drift, decay, "forest-2024a")
+    generated = M.year_over_year_summary(drift, decay, status, M.policy_decision(status), "forest-2024a", 2024, 2025)
     return M.reconcile(stored, generated.select(*[F.col(f.name).cast(f.dataType) for f in SUMMARY_SCHEMA]))
 
 
