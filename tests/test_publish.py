@@ -11,13 +11,13 @@ from aidlens.plans import cohort_jobs
 
 def test_publish_and_rerun(spark, small_dir):
     out = tempfile.mkdtemp(prefix="aidlens-publish-")
-    m1 = cohort_jobs.publish_cohort(spark, small_dir, out)
+    years = cohort_jobs.publish_cohort(spark, small_dir, out).count()
     first = Counter(tuple(r) for r in spark.read.parquet(f"{out}/analytic").collect())
     cohort_jobs.publish_cohort(spark, small_dir, out)
     a2 = spark.read.parquet(f"{out}/analytic")
     assert Counter(tuple(r) for r in a2.collect()) == first
     assert "mrun" not in a2.columns
-    assert m1.count() == spark.read.parquet(f"{small_dir}/applications.parquet").select("anio").distinct().count()
+    assert years == spark.read.parquet(f"{small_dir}/applications.parquet").select("anio").distinct().count()
 
 
 def test_refusals(spark):
