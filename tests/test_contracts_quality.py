@@ -93,6 +93,7 @@ def test_implausible_rule_keeps_nulls(spark):
 
 
 def test_mojibake_audit(spark):
+    # Mis-decoded place names below are made up for the test.
     df = spark.createDataFrame([(2024, "FUAS", "RegiÃ³n de X", "Ñuñoa"), (2024, "FUAS", "Región de Y", None),
                                 (2024, "FUAS", "Región", None)],
                                "anio int, proceso string, nombre_region string, nombre_comuna string")

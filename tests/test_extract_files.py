@@ -23,7 +23,7 @@ def test_encodings_and_round_trip(spark):
         _write(d, "a_2020.csv", HEADER + "2020;4;Región € 5\n2020;5;RegiÃ³n suelta\n", "cp1252"),
         _write(d, "a_2021.csv", HEADER + "2021;6;Región\x81\n", "latin-1"),
     ]
-    # A UTF-8 file broken by one stray byte: only single-byte readings remain, and they
+    # Made up for the test: a UTF-8 file broken by one stray byte: only single-byte readings remain, and they
     # would show its UTF-8 'Región' as 'RegiÃ³n', so it is rejected.
     bad = os.path.join(d, "a_2022.csv")
     with open(bad, "wb") as fh:
