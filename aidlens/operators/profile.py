@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aidlens.functions.plan import count_if, unpivot_columns
 from aidlens.functions.stats import exact_quantiles, mid_ranks, value_counts
+from aidlens.session import cut_lineage
 
 Y = "anio_proceso"
 LABEL = "obtuvo_beneficio"
@@ -193,7 +194,8 @@ def spearman_correlations(analytic: DataFrame, variables=("nem", "edad", "quinti
     pairs = (analytic.select(Y, F.explode(F.array(*items)).alias("_p")).select(Y, "_p.*")
              .where(F.col("_a").isNotNull() & F.col("_b").isNotNull()))
     keys = [Y, "var_a", "var_b"]
-    joint = pairs.groupBy(*keys, "_a", "_b").agg(F.count(F.lit(1)).alias("_w")).persist()
+    # Joint counts are bounded by distinct value pairs; checkpointed because three branches read them.
+    joint = cut_lineage(pairs.groupBy(*keys, "_a", "_b").agg(F.count(F.lit(1)).alias("_w")))
     ra = mid_ranks(joint.groupBy(*keys, "_a").agg(F.sum("_w").alias("_f")), keys, "_a", "_ra").drop("_f")
     rb = mid_ranks(joint.groupBy(*keys, "_b").agg(F.sum("_w").alias("_f")), keys, "_b", "_rb").drop("_f", "_n")
     j = joint.join(ra, [*keys, "_a"]).join(rb, [*keys, "_b"])

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidlens.functions.plan import count_if, unpivot_columns
+from aidlens.functions.plan import count_if
 from aidlens.functions.text import clean_key, is_present, parse_number, ustrip
 from aidlens.operators.cohort import NUMERIC_COLUMNS, population
 
@@ -171,9 +171,18 @@ def dataset_fingerprint(tables: dict[str, DataFrame]) -> DataFrame:
 def data_quality_report(applications: DataFrame, staging: DataFrame, analytic: DataFrame) -> DataFrame:
     """Per (anio, metric): row funnel, predictor nulls, cast losses and run-stopping alarms."""
     fuas = population(applications)
-    keyed = fuas.where(clean_key("mrun").isNotNull())
+    have = set(applications.columns)
+    keyed = clean_key("mrun").isNotNull()
     years = applications.select("anio").distinct()
-    f = fuas.groupBy("anio").agg(F.count(F.lit(1)).alias("rows_fuas"))
+    lost_cols = []
+    for c in NUMERIC_COLUMNS:
+        if c in have:
+            lost = keyed & is_present(c) & parse_number(c, whole=(c != "nem")).isNull()
+            lost_cols.append(count_if(lost).alias(f"lost_{c}"))
+        else:
+            lost_cols.append(F.lit(0).cast("long").alias(f"lost_{c}"))
+    # One pass over the track's rows: the funnel count and every column's cast losses.
+    f = fuas.groupBy("anio").agg(F.count(F.lit(1)).alias("rows_fuas"), *lost_cols)
     s = staging.groupBy("anio").agg(F.count(F.lit(1)).alias("rows_staging"))
     lab = F.col("obtuvo_beneficio")
     bad_dom = F.lit(0)
@@ -184,10 +193,8 @@ def data_quality_report(applications: DataFrame, staging: DataFrame, analytic: D
         *[count_if(F.col(p).isNull()).alias(f"null_{p}") for p in PREDICTORS],
         F.sum(bad_dom).cast("long").alias("domain_violations"),
         count_if(lab.isNull() | ~lab.isin(0, 1)).alias("label_not_binary"))
-    lost = (audited_numeric_cast(keyed).groupBy("anio").pivot("column", list(NUMERIC_COLUMNS)).agg(F.first("lost")))
-    lost = lost.select("anio", *[F.col(c).alias(f"lost_{c}") for c in NUMERIC_COLUMNS])
     key_leak = 1 if any(c.lower() in ("mrun", "rut") for c in analytic.columns) else 0
-    wide = (years.join(f, "anio", "left").join(s, "anio", "left").join(a, "anio", "left").join(lost, "anio", "left")
+    wide = (years.join(f, "anio", "left").join(s, "anio", "left").join(a, "anio", "left")
             .withColumn("key_in_analytic", F.lit(key_leak)))
     counts = (["rows_fuas", "rows_staging", "rows_analytic"] + [f"null_{p}" for p in PREDICTORS]
               + [f"lost_{c}" for c in NUMERIC_COLUMNS])
