@@ -45,8 +45,8 @@ def psi_from_counts(counts: DataFrame, keys: list[str], eps: float = EPSILON) ->
     w = Window.partitionBy(*keys)
     c = counts.select(*keys, F.col("_bn").cast("double").alias("_bn"), F.col("_cn").cast("double").alias("_cn"))
     c = c.withColumn("_bt", F.sum("_bn").over(w)).withColumn("_ct", F.sum("_cn").over(w))
-    c = (c.withColumn("_bs", F.greatest(F.col("_bn") / F.col("_bt"), F.lit(eps)))
-         .withColumn("_cs", F.greatest(F.col("_cn") / F.col("_ct"), F.lit(eps))))
+    c = (c.withColumn("_bs", F.greatest(F.when(F.col("_bt") > 0, F.col("_bn") / F.col("_bt")).otherwise(0.0), F.lit(eps)))
+         .withColumn("_cs", F.greatest(F.when(F.col("_ct") > 0, F.col("_cn") / F.col("_ct")).otherwise(0.0), F.lit(eps))))
     c = c.withColumn("_bs", F.col("_bs") / F.sum("_bs").over(w)).withColumn("_cs", F.col("_cs") / F.sum("_cs").over(w))
     g = c.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("int").alias("categories"), F.first("_bt").alias("_bt"), F.first("_ct").alias("_ct"),
@@ -141,7 +141,7 @@ def performance_decay(baseline: DataFrame, current: DataFrame, model_col: str =
     j = long(baseline, "baseline").join(long(current, "current"), [model_col, "metric"])
     raw = F.when(F.col("metric").isin(*LOWER_IS_BETTER), F.col("current") - F.col("baseline")).otherwise(
         F.col("baseline") - F.col("current"))
-    d = F.greatest(raw, F.lit(0.0))
+    d = F.when(raw.isNotNull(), F.greatest(raw, F.lit(0.0)))
     j = j.select(model_col, "metric", "baseline", "current", F.round(d, 6).alias("degradation"),
                  decay_status(d).alias("status"))
     w = Window.partitionBy(model_col)

@@ -158,8 +158,9 @@ def effect_size(analytic: DataFrame, cols=NUMERIC) -> DataFrame:
 
 
 def _bounded_corr(cov: F.Column, vx: F.Column, vy: F.Column, n: F.Column) -> F.Column:
-    r = F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
-    return F.round(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)), 4)
+    ok = (n >= 2) & (vx > 0) & (vy > 0)
+    # Clamp rounding overshoot into [-1, 1]; guarded because greatest/least skip NULL.
+    return F.when(ok, F.round(F.least(F.greatest(cov / F.sqrt(vx * vy), F.lit(-1.0)), F.lit(1.0)), 4))
 
 
 def pearson_correlations(analytic: DataFrame, variables=("nem", "edad", LABEL)) -> DataFrame:

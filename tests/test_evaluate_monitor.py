@@ -111,3 +111,9 @@ def test_reconcile(spark):
     rows = M.reconcile(a, b).collect()
     assert sorted(r.side for r in rows) == ["only_generated", "only_stored"]
     assert '"x":null' in rows[0].row_json
+
+
+def test_psi_with_an_empty_side_is_null(spark):
+    b = spark.createDataFrame([(1,), (2,)], "f int")
+    c = spark.createDataFrame([], "f int")
+    assert M.categorical_psi(b, c, ["f"]).collect()[0].psi is None
