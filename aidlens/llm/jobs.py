@@ -5,12 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlens.llm import quality_rules
+from aidlens.llm import quality_rules, sharding, url_rules
 from aidlens.llm.common import read_documents
 
+# Host, path and verdict of the page rules.
+PAGE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+              ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and the filter's verdict for every document."""
     judged = quality_rules.document_verdicts(read_documents(spark, data_dir))
     return judged.select("doc.doc_id", *quality_rules.STATISTICS, "base_failed", "kept", "doc.lang", "doc.source",
                          "limits")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rules for its host and path."""
+    pages = spark.read.parquet(f"{data_dir.rstrip('/')}/pages.parquet").select("page_id", "url")
+    rules = spark.createDataFrame(PAGE_RULES, url_rules.RULE_SCHEMA)
+    return url_rules.match_urls(pages, rules).select("page.page_id", "host", "path", "rule", "verdict")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 16 shards whose row counts differ by one at most."""
+    placed = sharding.assign_shards(read_documents(spark, data_dir), 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
