@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidlens.llm import quality_rules, sharding, url_rules
-from aidlens.llm.common import read_documents
+from aidlens.llm.common import read_benchmark, read_documents
+from aidlens.llm.decontaminate import contained_items
+from aidlens.llm.near_duplicates import near_duplicate_groups
 
 # Host, path and verdict of the page rules.
 PAGE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
               ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, one row for each document and item."""
+    return contained_items(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and the filter's verdict for every document."""
     judged = quality_rules.document_verdicts(read_documents(spark, data_dir))
@@ -32,3 +39,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.assign_shards(read_documents(spark, data_dir), 16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, and whether the document stays."""
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+                         (F.col("id") == F.col("component")).alias("kept"))
