@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidlens.llm import quality_rules, sharding, url_rules
+from aidlens.llm.bpe import encode_and_decode
 from aidlens.llm.common import read_benchmark, read_documents
 from aidlens.llm.decontaminate import contained_items
 from aidlens.llm.near_duplicates import near_duplicate_groups
 
+WORD_VOCABULARY = "word_bpe_49k.json"  # in the folder that TOKENIZER_DIR names
 # Host, path and verdict of the page rules.
 PAGE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
               ("net", "/es/", "block"), ("net", "/fr/", "block")]
@@ -20,6 +24,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return contained_items(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
 
 
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text decoded from them."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    coded = encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and the filter's verdict for every document."""
     judged = quality_rules.document_verdicts(read_documents(spark, data_dir))
