@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from aidlens.llm.hashing import chunks
 
-CACHED_WORDS = 600_000  # encodings that a Python worker holds; more are computed again
+CACHED_WORDS = 1_000_000  # encodings that a Python worker holds; more are computed again
 SPACE = r"\p{White_Space}"
 
 
@@ -55,7 +55,13 @@ class WordEncoder:
         self.parts = {self.vocab[a + b]: (rank, self.vocab[a], self.vocab[b]) for rank, (a, b) in enumerate(pairs)}
         #: Tokens that their own text is encoded as; no other can come up.
         self.whole = {t: i for t, i in self.vocab.items() if i not in self.parts or self.merged(t) == [i]}
-        self.longest = max(len(t.removesuffix(self.end)) for t in self.vocab)
+        #: The longest token that ends in given three characters; others have one or two.
+        self.reach: dict[str, int] = {}
+        for t in self.whole:
+            chars = t.removesuffix(self.end)
+            if len(chars) > 2:
+                tail = chars[-3:] + t[len(chars):]
+                self.reach[tail] = max(len(chars), self.reach.get(tail, 0))
         self.bytes = str.maketrans(byte_characters())
         self.split = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
         self.marks = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
@@ -90,11 +96,12 @@ class WordEncoder:
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Token ids of each distinct word."""
-        vocab, longest, known, follow, out = self.whole, self.longest, self.follows, self.may_follow, {}
+        vocab, reach, known, follow, out = self.whole, self.reach, self.follows, self.may_follow, {}
         last: list[tuple[int, int]] = [(-1, 0)]  # for each prefix: its last token and where that begins
         before = ""
 
         def step(word: str, stop: int, mark: str) -> tuple[int, int]:
+            longest = reach.get(word[stop - 3:stop] + mark, 2) if stop > 2 else stop
             for start in range(max(0, stop - longest), stop):
                 token = vocab.get(word[start:stop] + mark)
                 if token is not None and (not start or known.get((last[start][0], token))
@@ -134,7 +141,10 @@ class WordEncoder:
 
     def pieces(self, chunk: str) -> list[str]:
         """The words of a text without white space, in byte characters."""
-        if not chunk.isascii():
+        if chunk.isascii():
+            if chunk.isalpha():
+                return [chunk.lower()]
+        else:
             chunk = unicodedata.normalize("NFC", chunk).replace("Σ", "σ")  # sigma, whatever follows it
         return [w.encode().decode("latin-1").translate(self.bytes) for w in self.split.findall(chunk.lower())]
 
