@@ -11,7 +11,9 @@ from aidlens.llm import quality_rules, sharding, url_rules
 from aidlens.llm.bpe import encode_and_decode
 from aidlens.llm.common import read_benchmark, read_documents
 from aidlens.llm.decontaminate import contained_items
+from aidlens.llm.line_runs import repeated_runs
 from aidlens.llm.near_duplicates import near_duplicate_groups
+from aidlens.llm.repeated_passages import repeated_passages
 
 WORD_VOCABULARY = "word_bpe_49k.json"  # in the folder that TOKENIZER_DIR names
 # Host, path and verdict of the page rules.
@@ -59,3 +61,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
                          (F.col("id") == F.col("component")).alias("kept"))
+
+
+def removable_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that stood in an earlier one, with their offsets."""
+    return repeated_passages(read_documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
+
+
+def removable_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of lines that repeat an earlier run."""
+    return repeated_runs(read_documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
