@@ -16,8 +16,8 @@ _random = np.random.default_rng(20240501)
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE[65:91] = _BYTE[97:123]
 _PLACE = _random.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -51,14 +51,16 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int
         start = stop
 
 
-def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of all texts, the start and end of each word in them, and where each text's words begin."""
+def word_spans(texts: pa.Array, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of all texts, the start and end of each word in them, and where each text's words begin.
+
+    ``between`` marks the bytes that part words."""
     held = pc.fill_null(texts, "").cast(pa.large_binary())
     _, ends, data = held.buffers()
     edge = np.frombuffer(ends, np.int64)[held.offset:held.offset + len(held) + 1]
     raw = np.frombuffer(data, np.uint8)[edge[0]:edge[-1]] if data and edge[-1] > edge[0] else np.zeros(0, np.uint8)
     edge = edge - edge[0]
-    space = _SPACE[raw]
+    space = between[raw]
     cut = np.ones(len(raw) + 1, bool)  # whether a word may begin here
     cut[1:-1] = space[:-1]
     cut[edge] = True
@@ -69,13 +71,18 @@ def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return raw, starts, stops, np.searchsorted(starts, edge)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, and the bounds of each text's words."""
-    raw, starts, stops, bounds = word_spans(texts)
+def span_hashes(raw: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the bytes from ``starts`` to each of ``ends``."""
     up, down = _power(len(raw) + 1)
     total = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_BYTE[raw] * up[:len(raw)], out=total[1:])
-    return mix((total[stops] - total[starts]) * down[starts]), bounds
+    return [mix((total[end] - total[starts]) * down[starts]) for end in ends]
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and the bounds of each text's words."""
+    raw, starts, stops, bounds = word_spans(texts)
+    return span_hashes(raw, starts, stops)[0], bounds
 
 
 def shingle_hashes(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray]:

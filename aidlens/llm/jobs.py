@@ -14,6 +14,7 @@ from aidlens.llm.decontaminate import contained_items
 from aidlens.llm.line_runs import repeated_runs
 from aidlens.llm.near_duplicates import near_duplicate_groups
 from aidlens.llm.repeated_passages import repeated_passages
+from aidlens.llm.toxicity import toxicity_scores
 
 WORD_VOCABULARY = "word_bpe_49k.json"  # in the folder that TOKENIZER_DIR names
 # Host, path and verdict of the page rules.
@@ -71,3 +72,13 @@ def removable_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def removable_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of lines that repeat an earlier run."""
     return repeated_runs(read_documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
+    scored = toxicity_scores(docs, docs.join(labels.where(~held_out), "doc_id"), ["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
