@@ -11,6 +11,7 @@ from aidlens.llm import quality_rules, sharding, url_rules
 from aidlens.llm.bpe import encode_and_decode
 from aidlens.llm.common import read_benchmark, read_documents
 from aidlens.llm.decontaminate import contained_items
+from aidlens.llm.language_model import score_documents
 from aidlens.llm.line_runs import repeated_runs
 from aidlens.llm.near_duplicates import near_duplicate_groups
 from aidlens.llm.repeated_passages import repeated_passages
@@ -82,3 +83,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity_scores(docs, docs.join(labels.where(~held_out), "doc_id"), ["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much closer each document is to those labelled as good than to all documents."""
+    good = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").where("quality = 1")
+    return score_documents(read_documents(spark, data_dir), good)
