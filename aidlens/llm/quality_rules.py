@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,11 +109,12 @@ def judge(stats: DataFrame, limits: DataFrame, group: tuple[str, ...] = ("lang",
     """``stats`` with ``base_failed``, ``kept`` and a struct ``limits`` of the limits that held."""
     right = limits.select(F.struct(*group).alias("_group"), F.struct(*[x.name for x in LIMITS]).alias("limits"))
     same = reduce(and_, [F.col(f"doc.{c}").eqNullSafe(F.col(f"_group.{c}")) for c in group])
-    within = [x.ratio() >= F.col(f"limits.{x.name}") if x.lower else x.ratio() <= F.col(f"limits.{x.name}")
+    beyond = [x.ratio() < F.col(f"limits.{x.name}") if x.lower else x.ratio() > F.col(f"limits.{x.name}")
               for x in LIMITS]
+    # One sum over all rules, because Spark would evaluate the statistics anew for each rule in a filter.
+    broken = reduce(add, [F.coalesce(rule, F.lit(False)).cast("int") for rule in [base_failed(), *beyond]])
     return (stats.join(right, same, "left").drop("_group")
-            .withColumn("base_failed", base_failed())
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(reduce(and_, within), F.lit(True))))
+            .withColumn("base_failed", base_failed()).withColumn("kept", broken == 0))
 
 
 def document_verdicts(docs: DataFrame, group: tuple[str, ...] = ("lang", "source")) -> DataFrame:
