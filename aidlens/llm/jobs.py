@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aidlens.functions.plan import bounded_broadcast
 from aidlens.llm import quality_rules, sharding, url_rules
 from aidlens.llm.bpe import encode_and_decode
 from aidlens.llm.common import read_benchmark, read_documents
@@ -80,7 +81,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    scored = toxicity_scores(docs, docs.join(labels.where(~held_out), "doc_id"), ["doc_id"])
+    scored = toxicity_scores(docs, docs.join(bounded_broadcast(labels.where(~held_out)), "doc_id"), ["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
 
