@@ -5,6 +5,7 @@ freezing with a manifest, and batch scoring at a fixed threshold."""
 from __future__ import annotations
 
 import json
+import math
 import time
 from dataclasses import dataclass, field
 
@@ -21,7 +22,7 @@ from aidlens.session import cut_lineage
 LABEL = FT.LABEL
 SEED = 42
 FROZEN_THRESHOLD = 0.42
-MAX_BINS_CAP = 4096
+FIT_PARTITION_ROWS = 50_000
 
 
 @dataclass
@@ -67,9 +68,21 @@ def featurize(df: DataFrame, d: Design, keep=()) -> DataFrame:
 
 
 def max_bins(train: DataFrame, columns=("nem", "edad")) -> int:
-    """Enough bins for every distinct value of the continuous columns to be a split."""
-    row = train.agg(*[F.count_distinct(c).alias(c) for c in columns]).collect()[0]
-    return int(min(MAX_BINS_CAP, max(32, max(row[c] or 0 for c in columns) + 1)))
+    """Enough bins for every distinct value of the continuous columns to be a split.
+
+    Tables with more rows than the square of the bins would have their splits found from a sample."""
+    row = train.agg(F.count(F.lit(1)).alias("_n"), *[F.count_distinct(c).alias(c) for c in columns]).collect()[0]
+    return max(32, math.isqrt(row["_n"]) + 1, *[(row[c] or 0) + 1 for c in columns])
+
+
+def fixed_layout(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Rows dealt out and ordered by their values alone.
+
+    Trees draw their samples by partition and position, so this makes a fit with the same rows and seed
+    repeatable on any cluster and for any layout of the input."""
+    keys = ["_values", *[c for c in rows.columns if c != "features"]]
+    return (rows.withColumn("_values", vector_to_array("features"))
+            .repartition(max(1, -(-n_rows // FIT_PARTITION_ROWS)), *keys).sortWithinPartitions(*keys).drop("_values"))
 
 
 def estimator(kind: str, n_rows: int, bins: int = 32, n_trees: int = 50, weight_col: str | None = None,
@@ -108,7 +121,7 @@ def fit_and_score(kind: str, train: DataFrame, valid: DataFrame, include_etnia=F
     bins = max_bins(train) if kind in ("decision_tree", "random_forest") else 32
     n = xt.count()
     t0 = time.perf_counter()
-    model = estimator(kind, n, bins, n_trees, wcol, seed).fit(xt)
+    model = estimator(kind, n, bins, n_trees, wcol, seed).fit(fixed_layout(xt, n))
     secs = time.perf_counter() - t0
     xv = featurize(valid, d, keep=(LABEL,))
     scored = model.transform(xv).select(F.col(LABEL).alias("label"), vector_to_array(F.col("probability"))[1].alias("probability"))

@@ -66,11 +66,17 @@ def _side_counts(long: DataFrame, keys: list[str]) -> DataFrame:
                                    F.sum((F.col("_side") == "c").cast("long")).alias("_cn"))
 
 
+def _for_each(baseline: DataFrame, name: str, values: list[str]) -> DataFrame:
+    """One row per feature or metric, so that a report names each even when there are no data."""
+    return baseline.sparkSession.createDataFrame([(v,) for v in values], f"{name} string")
+
+
 def categorical_psi(baseline: DataFrame, current: DataFrame, features=CATEGORICAL_FEATURES,
                     cast: str = "int") -> DataFrame:
     """PSI of categorical features, values compared as integers, NULL a category."""
     counts = _side_counts(_sides_long(baseline, current, list(features), cast), ["feature", "value"])
-    return psi_from_counts(counts, ["feature"])
+    return (_for_each(baseline, "feature", list(features)).join(psi_from_counts(counts, ["feature"]), "feature", "left")
+            .fillna(0, ["categories"]))
 
 
 def quantile_edges(long_b: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
@@ -87,7 +93,8 @@ def quantile_edges(long_b: DataFrame, approx_accuracy: int | None = None) -> Dat
 
 def numeric_psi(baseline: DataFrame, current: DataFrame, features=NUMERIC_FEATURES,
                 approx_accuracy: int | None = None) -> DataFrame:
-    """PSI with baseline-decile bins, right-closed, outer edges open; NULLs dropped.
+    """PSI with baseline-decile bins, right-closed, outer edges open; NULLs dropped, and a NULL PSI when that
+    leaves a side empty.
 
     With fewer than 3 distinct edges the raw values are compared as categories instead."""
     long = _sides_long(baseline, current, list(features), "double")
@@ -105,7 +112,11 @@ def numeric_psi(baseline: DataFrame, current: DataFrame, features=NUMERIC_FEATUR
     binned_psi = psi_from_counts(counts, ["feature"]).withColumnRenamed("categories", "bins")
     raw_psi = psi_from_counts(_side_counts(long, ["feature", "value"]), ["feature"]).withColumnRenamed("categories", "bins")
     few = edges.where(F.coalesce(F.size("edges"), F.lit(0)) < 3).select("feature")
-    return binned_psi.unionByName(raw_psi.join(few, "feature", "left_semi"))
+    psi = binned_psi.unionByName(raw_psi.join(few, "feature", "left_semi"))
+    filled = _side_counts(long.where(F.col("value").isNotNull()), ["feature"]).where("_bn > 0 and _cn > 0").select(
+        "feature", F.lit(True).alias("_filled"))
+    return (_for_each(baseline, "feature", list(features)).join(psi, "feature", "left").join(filled, "feature", "left")
+            .select("feature", F.coalesce("bins", F.lit(0)).alias("bins"), F.when(F.col("_filled"), F.col("psi")).alias("psi")))
 
 
 def drift_report(baseline: DataFrame, current: DataFrame, features=MODEL_FEATURES) -> DataFrame:
@@ -133,12 +144,19 @@ def drift_report(baseline: DataFrame, current: DataFrame, features=MODEL_FEATURE
 
 
 def performance_decay(baseline: DataFrame, current: DataFrame, model_col: str = "model_version",
-                      metrics=DECAY_METRICS) -> DataFrame:
-    """Per metric: decay from a baseline metrics row to a current one, and the worst status."""
+                      metrics=DECAY_METRICS, models: tuple[str, ...] = ()) -> DataFrame:
+    """Per metric: decay from a baseline metrics row to a current one, and the worst status.
+
+    ``models`` get a row for each metric even when a year has no scores; a decay that can't be told is
+    the worst."""
     def long(df, name):
         items = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias(name)) for m in metrics]
         return df.select(model_col, F.explode(F.array(*items)).alias("_m")).select(model_col, "_m.*")
-    j = long(baseline, "baseline").join(long(current, "current"), [model_col, "metric"])
+    j = long(baseline, "baseline").join(long(current, "current"), [model_col, "metric"], "full" if models else "inner")
+    if models:
+        rows = baseline.sparkSession.createDataFrame([(v, m) for v in models for m in metrics],
+                                                     f"{model_col} string, metric string")
+        j = rows.join(j, [model_col, "metric"], "left")
     raw = F.when(F.col("metric").isin(*LOWER_IS_BETTER), F.col("current") - F.col("baseline")).otherwise(
         F.col("baseline") - F.col("current"))
     d = F.when(raw.isNotNull(), F.greatest(raw, F.lit(0.0)))

@@ -105,7 +105,7 @@ def drift_report(spark: SparkSession, data_dir: str, b: int = DEV_YEAR, c: int =
 def performance_decay_report(spark: SparkSession, data_dir: str, model_version: str = FROZEN_MODEL,
                              b: int = DEV_YEAR, c: int = HOLDOUT_YEAR) -> DataFrame:
     h = temporal_holdout_eval(spark, data_dir, model_version)
-    return M.performance_decay(h.where(F.col("anio") == b), h.where(F.col("anio") == c))
+    return M.performance_decay(h.where(F.col("anio") == b), h.where(F.col("anio") == c), models=(model_version,))
 
 
 def _reports(spark: SparkSession, data_dir: str, model_version: str, b: int, c: int):

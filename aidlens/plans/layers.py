@@ -7,7 +7,6 @@ includes each input file's size and modification time, so changed inputs rebuild
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,25 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from aidlens.operators import cohort
 from aidlens.session import work_dir
 from aidlens.sources import tables as T
+from aidlens.sources.storage import signature
 
 _BUILT: dict[tuple, tuple[str, object]] = {}
 _INPUTS = ("applications", "awards", "award_codes")
 
 
-def _signature(data_dir: str) -> tuple:
-    sig = []
-    for name in _INPUTS:
-        p = os.path.join(data_dir, f"{name}.parquet")
-        try:
-            st = os.stat(p)
-            sig.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
-            sig.append((name, None, None))
-    return tuple(sig)
+def input_signature(spark: SparkSession, data_dir: str) -> tuple:
+    return tuple(signature(spark, f"{data_dir.rstrip('/')}/{name}.parquet") for name in _INPUTS)
 
 
 def staging_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _signature(data_dir))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), input_signature(spark, data_dir))
     hit = _BUILT.get(key)
     if hit is None:
         df = cohort.cohort_staging(T.applications(spark, data_dir), T.awards(spark, data_dir),

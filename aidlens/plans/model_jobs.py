@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import uuid
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +14,10 @@ from aidlens.operators import features as FT
 from aidlens.operators import models as MD
 from aidlens.operators.quality import dataset_fingerprint
 from aidlens.plans.cohort_jobs import analytic, staging
-from aidlens.plans.layers import _signature
+from aidlens.plans.layers import input_signature
 from aidlens.session import work_dir
 from aidlens.sources import tables as T
+from aidlens.sources.storage import child_names
 
 TRAIN_YEAR = 2024
 SCORE_YEAR = 2025
@@ -28,7 +30,7 @@ _FROZEN: dict = {}
 
 
 def _key(spark, data_dir, *extra):
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), _signature(data_dir), *extra)
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), input_signature(spark, data_dir), *extra)
 
 
 def year_rows(spark: SparkSession, data_dir: str, year: int = TRAIN_YEAR) -> DataFrame:
@@ -205,16 +207,32 @@ def tune_forest_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(data, tune_schema)
 
 
+def load_frozen_model(spark: SparkSession, path: str) -> dict | None:
+    """The forest, its design and manifest as saved in ``path``; None if no complete model is there."""
+    if "_SUCCESS" not in child_names(spark, f"{path}/manifest"):  # written last
+        return None
+    manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{path}/manifest").first().asDict()
+    design = spark.read.json(f"{path}/design").first()["design"]
+    return {"path": path, "model": RandomForestClassificationModel.load(f"{path}/model"),
+            "design": MD.Design.from_json(design), "manifest": manifest}
+
+
 def frozen_model(spark: SparkSession, data_dir: str, year: int = TRAIN_YEAR) -> dict | None:
-    """Validate, refit on the whole year and save the forest; memoised per data folder.
+    """The frozen forest of a year: loaded if one was saved for the same input files, else fitted and saved.
 
     None when the year has no trainable rows (for example when its build was stopped)."""
     k = _key(spark, data_dir, year)
-    if k in _FROZEN:
-        return _FROZEN[k]
+    if k not in _FROZEN:
+        name = hashlib.sha256(repr(k[1:]).encode()).hexdigest()[:32]
+        path = work_dir(spark, f"frozen-{name}")
+        _FROZEN[k] = load_frozen_model(spark, path) or fit_frozen_model(spark, data_dir, path, year)
+    return _FROZEN[k]
+
+
+def fit_frozen_model(spark: SparkSession, data_dir: str, path: str, year: int = TRAIN_YEAR) -> dict | None:
+    """Validate, refit on the whole year and save the forest with its design and manifest in ``path``."""
     train, valid = _train_valid(spark, data_dir, year)
     if not trainable(train):
-        _FROZEN[k] = None
         return None
     _, _, scored, _ = MD.fit_and_score("random_forest", train, valid, n_trees=FROZEN_TREES)
     s = scored.withColumn("_g", F.lit(1))
@@ -223,26 +241,24 @@ def frozen_model(spark: SparkSession, data_dir: str, year: int = TRAIN_YEAR) ->
     rows = rows.select(*[c for c in rows.columns if c != "etnia"])
     design = MD.fit_design(rows)
     xt = FT.with_weights(MD.featurize(rows, design, keep=(FT.LABEL,)), FT.class_weights(rows), col="_w")
-    model = MD.estimator("random_forest", 0, MD.max_bins(rows), FROZEN_TREES, "_w").fit(xt)
+    model = MD.estimator("random_forest", 0, MD.max_bins(rows), FROZEN_TREES, "_w").fit(MD.fixed_layout(xt, xt.count()))
     fp = dataset_fingerprint({"applications": T.applications(spark, data_dir).where(F.col("anio") == year),
                               "awards": T.awards(spark, data_dir).where(F.col("anio") == year)})
     fps = {r["table_name"]: r["fingerprint"] for r in fp.collect()}
     data_fp = ",".join([fps.get("applications", ""), fps.get("awards", "")])
     counts = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(FT.LABEL)).alias("p")).collect()[0]
     version = f"forest-{year}-{data_fp[:8]}"
-    path = work_dir(spark, f"frozen-{uuid.uuid4().hex}")
     model.write().overwrite().save(f"{path}/model")
     manifest = {"model_version": version, "training_year": year, "rows": int(counts["n"]),
                 "positives": int(counts["p"] or 0), "threshold": MD.FROZEN_THRESHOLD, "n_trees": FROZEN_TREES,
                 "max_depth": 12, "min_leaf": 10, "features": ",".join(MODEL_FEATURES), "data_fingerprint": data_fp,
                 "roc_auc": val["roc_auc"], "recall": val["recall"], "f1": val["f1"]}
-    spark.createDataFrame([manifest]).coalesce(1).write.mode("overwrite").json(f"{path}/manifest")
     # The published-figure comparison is recorded beside the model, never enforced.
     observed = E.holdout_table(s, ["_g"], MD.FROZEN_THRESHOLD)
     E.reproduction_check(observed).coalesce(1).write.mode("overwrite").json(f"{path}/reproduction_check")
     spark.createDataFrame([(design.to_json(),)], "design string").coalesce(1).write.mode("overwrite").json(f"{path}/design")
-    _FROZEN[k] = {"path": path, "model": model, "design": design, "manifest": manifest}
-    return _FROZEN[k]
+    spark.createDataFrame([manifest]).coalesce(1).write.mode("overwrite").json(f"{path}/manifest")
+    return {"path": path, "model": model, "design": design, "manifest": manifest}
 
 
 MANIFEST_SCHEMA = ("model_version string, training_year int, rows bigint, positives bigint, threshold double, "
@@ -277,11 +293,12 @@ def score_applicants_batch(spark: SparkSession, data_dir: str, year: int = SCORE
     if frozen is None:
         return spark.createDataFrame([], BATCH_SCORES_SCHEMA)
     rows = FT.complete_rows(staging(spark, data_dir).where(F.col("anio") == year), MODEL_FEATURES)
-    path = f"{frozen['path']}/scores"
+    out = work_dir(spark, f"scores-{uuid.uuid4().hex}")  # a folder for each run, so earlier results stay readable
+    path = f"{out}/scores"
     (score_table(rows, frozen, ["anio", "mrun"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("anio", "model_version").parquet(path))
     (unscorable_applicants(spark, data_dir, year).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("anio").parquet(f"{frozen['path']}/unscorable"))
+     .partitionBy("anio").parquet(f"{out}/unscorable"))
     return spark.read.parquet(path).where(F.col("anio") == year).select(*[c.split()[0] for c in BATCH_SCORES_SCHEMA.split(", ")])
 
 

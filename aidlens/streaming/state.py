@@ -6,12 +6,17 @@ appending twice.  A batch reads only what earlier batches committed (``batch_id
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aidlens.sources.storage import child_names
+
+
+def batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the batches written to a table, in order."""
+    return sorted(int(n.split("=", 1)[1]) for n in child_names(spark, path) if n.startswith("batch_id="))
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple = ()) -> None:
     (df.withColumn("batch_id", F.lit(int(batch_id)))
@@ -21,7 +26,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple = (
 
 def committed(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
     """Rows written by batches before ``before`` (all when None); empty if nothing yet."""
-    if not os.path.isdir(path) or not any(n.startswith("batch_id=") for n in os.listdir(path)):
+    if not batches(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(path)
     if before is not None:
@@ -31,20 +36,14 @@ def committed(spark: SparkSession, path: str, schema: StructType, before: int |
 
 def latest_version(spark: SparkSession, path: str, schema: StructType, before: int) -> DataFrame:
     """A state table as last written by a batch before ``before``."""
-    if not os.path.isdir(path):
-        return spark.createDataFrame([], schema)
-    ids = sorted(int(n.split("=", 1)[1]) for n in os.listdir(path) if n.startswith("batch_id="))
-    ids = [i for i in ids if i < before]
+    ids = [i for i in batches(spark, path) if i < before]
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{path}/batch_id={ids[-1]}")
 
 
-def last_batch(path: str) -> int:
-    if not os.path.isdir(path):
-        return -1
-    ids = [int(n.split("=", 1)[1]) for n in os.listdir(path) if n.startswith("batch_id=")]
-    return max(ids) if ids else -1
+def last_batch(spark: SparkSession, path: str) -> int:
+    return max(batches(spark, path), default=-1)
 
 
 def run_available(stream: DataFrame, checkpoint: str, handler) -> None:

@@ -117,3 +117,20 @@ def test_psi_with_an_empty_side_is_null(spark):
     b = spark.createDataFrame([(1,), (2,)], "f int")
     c = spark.createDataFrame([], "f int")
     assert M.categorical_psi(b, c, ["f"]).collect()[0].psi is None
+
+
+def test_empty_and_null_years_are_reported(spark):
+    from aidlens.operators import monitor as M
+    schema = "nem double, edad int, quintil_se4 int, cod_depe int, genero int, nacionalidad int, etnia int"
+    full = spark.createDataFrame([(400.0 + i, 18 + i % 9, 1 + i % 5, 1, 1, 0, 1) for i in range(60)], schema)
+    none = full.limit(0)
+    unknown = full.selectExpr("cast(null as double) nem", "edad", "quintil_se4", "cod_depe", "genero", "nacionalidad", "etnia")
+    for base, current in ((none, none), (full, none), (none, full)):
+        rows = M.drift_report(base, current).collect()
+        assert sorted(r.feature for r in rows) == sorted(M.MODEL_FEATURES)
+        assert {(r.psi, r.status, r.overall_status) for r in rows} == {(None, "high_drift", "high_drift")}
+    psi = {r.feature: r.psi for r in M.numeric_psi(unknown, full).collect()}
+    assert psi["nem"] is None and abs(psi["edad"]) < 1e-9
+    metrics = spark.createDataFrame([], "model_version string, " + ", ".join(f"{m} double" for m in M.DECAY_METRICS))
+    rows = M.performance_decay(metrics, metrics, models=("m",)).collect()
+    assert len(rows) == len(M.DECAY_METRICS) and {r.overall_status for r in rows} == {"high_degradation"}

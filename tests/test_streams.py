@@ -31,7 +31,7 @@ def split_requests(spark, mid_dir):
 
 def test_ingest_equals_batch_validation(spark, split_requests):
     src, glob = split_requests
-    out = tempfile.mkdtemp(prefix="aidlens-ingest-")
+    out = "file://" + tempfile.mkdtemp(prefix="aidlens-ingest-")
     S.ingest(spark, glob, src.schema, out)
     S.ingest(spark, glob, src.schema, out)  # restart: nothing new, nothing repeated
     got = S.ingested(spark, out)
@@ -46,7 +46,7 @@ def test_ingest_equals_batch_validation(spark, split_requests):
 
 def test_throttle_stream_equals_batch_over_non_late(spark, split_requests):
     src, glob = split_requests
-    out = tempfile.mkdtemp(prefix="aidlens-throttle-")
+    out = "file://" + tempfile.mkdtemp(prefix="aidlens-throttle-")
     S.throttle_stream(spark, glob, src.schema, out)
     S.flush_throttle(spark, out)
     got = S.throttle_output(spark, out)
@@ -59,7 +59,7 @@ def test_throttle_stream_equals_batch_over_non_late(spark, split_requests):
 
 def test_log_windows_equal_batch_counts(spark, mid_dir):
     log = spark.read.parquet(f"{mid_dir}/request_log.parquet")
-    out = tempfile.mkdtemp(prefix="aidlens-logwin-")
+    out = "file://" + tempfile.mkdtemp(prefix="aidlens-logwin-")
     src = tempfile.mkdtemp(prefix="aidlens-log-src-")
     q = log.select(F.percentile_approx("shipped_at", [0.33, 0.66]).alias("q")).collect()[0].q
     bounds = [None, *q, None]
