@@ -253,3 +253,22 @@ def approx_distinct_applicants(applications: DataFrame, rsd: float = 0.005) -> D
     return applications.groupBy("anio", "proceso").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct(clean_key("mrun"), rsd).cast("double").alias("persons"))
+
+
+def reapplicant_transitions(staging: DataFrame) -> DataFrame:
+    """Per year after another one: how the benefit changed for people who had applied the year before."""
+    now = staging.select("anio", "mrun", F.col("obtuvo_beneficio_raw").alias("_now"))
+    before = staging.select((F.col("anio") + 1).alias("anio"), "mrun", F.col("obtuvo_beneficio_raw").alias("_before"),
+                            F.lit(True).alias("_again"))
+    years = before.select("anio").distinct()
+    j = now.join(before, ["anio", "mrun"], "left").join(years, "anio", "left_semi")
+    again, had, has = F.col("_again").isNotNull(), F.col("_before"), F.col("_now")
+    kinds = {"kept": (had == 1) & (has == 1), "lost": (had == 1) & (has == 0), "gained": (had == 0) & (has == 1),
+             "still_without": (had == 0) & (has == 0), "unresolved": had.isNull() | has.isNull()}
+    g = j.groupBy("anio").agg(
+        F.count(F.lit(1)).alias("applicants"), count_if(again).alias("reapplicants"),
+        *[count_if(again & F.coalesce(cond, F.lit(False))).alias(k) for k, cond in kinds.items()],
+        F.avg(F.when(~again, has.cast("double"))).alias("new_rate"))
+    rate = lambda a, b: F.when(F.col(a) + F.col(b) > 0, F.col(a) / (F.col(a) + F.col(b)))
+    return g.select("anio", "applicants", "reapplicants", *kinds, rate("kept", "lost").alias("keep_rate"),
+                    rate("gained", "still_without").alias("gain_rate"), "new_rate")

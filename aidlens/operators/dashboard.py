@@ -99,3 +99,40 @@ def rate_by_region(staging: DataFrame) -> DataFrame:
     g = pre.withColumn("region", canonical_region()).groupBy("anio", "region").agg(
         F.sum("_n").cast("long").alias("casos"), F.sum("_b").cast("long").alias("beneficiarios"))
     return g.withColumn("rate", F.round(F.col("beneficiarios") / F.col("casos"), 4))
+
+
+DOCUMENT_NOTES = {
+    "method": "Rates are beneficiaries over applicants with a known outcome; unresolved cases are left out.",
+    "benefit": "A benefit is at least one valid award in the year's award extract.",
+}
+RATE_SECTIONS = {"genero": "por_genero", "quintil": "por_quintil", "tramo_edad": "por_edad"}
+
+
+def document(staging: DataFrame, applications: DataFrame) -> DataFrame:
+    """The dashboard's data as one row: notes, yearly summary, rates by dimension and variable coverage.
+
+    The lists have a few rows for each year and category, whatever the number of applicants."""
+    rates = rate_by_dimension(staging)
+    lists = {"resumen_anual": yearly_summary(staging)}
+    lists |= {name: rates.where(F.col("dimension") == d).drop("dimension") for d, name in RATE_SECTIONS.items()}
+    lists["cobertura"] = variable_coverage(applications)
+    notes = F.struct(*[F.lit(v).alias(k) for k, v in DOCUMENT_NOTES.items()])
+    row = staging.sparkSession.range(1).select("id", notes.alias("metadata"))
+    for name, df in lists.items():
+        row = row.join(df.agg(F.sort_array(F.collect_list(F.struct(*df.columns))).alias(name)).withColumn("id", F.lit(0)), "id")
+    return row.drop("id")
+
+
+def document_items(doc: DataFrame) -> DataFrame:
+    """Every list item of a dashboard document as a row, with the list's name as ``section``."""
+    def items(name, item, cases, winners, rate, available):
+        rows = doc.select(F.explode(name).alias("x"))
+        return rows.select(F.lit(name).alias("section"), F.col("x.anio").cast("int").alias("anio"), item.alias("item"),
+                           F.col(cases).cast("long").alias("casos"), winners.cast("long").alias("beneficiarios"),
+                           rate.cast("double").alias("tasa_beneficio_pct"), available.cast("boolean").alias("available"))
+
+    none, rate = F.lit(None), F.col("x.tasa_beneficio_pct")
+    out = items("resumen_anual", F.lit(""), "x.postulantes_mrun", F.col("x.beneficio_valido"), rate, none)
+    for name in RATE_SECTIONS.values():
+        out = out.unionByName(items(name, F.col("x.categoria"), "x.casos", F.col("x.beneficiarios"), rate, none))
+    return out.unionByName(items("cobertura", F.col("x.variable"), "x.filled", none, none, F.col("x.available")))

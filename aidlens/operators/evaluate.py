@@ -215,3 +215,40 @@ def reproduction_check(observed: DataFrame, expected: dict | None = None, tolera
     gap = F.abs(F.col("observed") - F.col("expected"))
     return long.select("metric", "expected", "observed", gap.alias("gap"),
                        F.coalesce(gap <= tolerance, F.lit(False)).alias("within"))
+
+
+def calibration(scored: DataFrame, groups: list[str], bins: int = 10) -> DataFrame:
+    """Predicted probability against the observed rate, per equal part of the scale.
+
+    Probabilities that are NaN or outside 0 to 1 are left out; the last bin includes 1."""
+    p, y = F.col(PROB), F.col(LABEL).cast("double")
+    valid = scored.where(~F.isnan(p) & p.between(0, 1))
+    # Bounds are compared as k / bins, since multiplying could move a value on a bound to the next bin.
+    edge = F.sequence(F.lit(1), F.lit(bins - 1))
+    g = valid.groupBy(*groups, F.size(F.filter(edge, lambda k: k / F.lit(float(bins)) <= p)).alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(y).cast("long").alias("positives"), F.avg(p).alias("mean_probability"),
+        F.sum((p - y) * (p - y)).alias("_squares"))
+    g = g.withColumn("observed_rate", F.col("positives") / F.col("n")).withColumn("gap", F.col("mean_probability") - F.col("observed_rate"))
+    every = Window.partitionBy(*groups)
+    mean = lambda c: F.sum(c).over(every) / F.sum("n").over(every)
+    return g.select(*groups, "bin", "n", "positives", "mean_probability", "observed_rate", "gap",
+                    mean(F.abs("gap") * F.col("n")).alias("calibration_error"), mean(F.col("_squares")).alias("brier"))
+
+
+def subgroup_performance(scored: DataFrame, groups: list[str], dimensions: list[str],
+                         threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Selection and error rates of each category of each dimension, NULL as 'unknown'."""
+    items = [F.struct(F.lit(d).alias("dimension"), F.coalesce(F.col(d).cast("string"), F.lit("unknown")).alias("category"))
+             for d in dimensions]
+    y, chosen = F.col(LABEL) == 1, F.col(PROB) >= F.lit(threshold)
+    counts = (scored.withColumn("_d", F.explode(F.array(*items))).groupBy(*groups, "_d").agg(
+        F.count(F.lit(1)).alias("n"), count_if(y).alias("positives"), count_if(chosen).alias("_chosen"),
+        count_if(chosen & y).alias("_hits")))
+    share = lambda a, b: F.when(b > 0, a / b)
+    whole = Window.partitionBy(*groups, "_d.dimension")
+    n, pos, sel, hit = (F.col(c) for c in ("n", "positives", "_chosen", "_hits"))
+    recall = share(hit, pos)
+    return counts.select(*groups, "_d.dimension", "_d.category", "n", "positives", (pos / n).alias("base_rate"),
+                         (sel / n).alias("selected_rate"), recall.alias("recall"),
+                         share(sel - hit, n - pos).alias("false_positive_rate"), share(hit, sel).alias("precision"),
+                         (recall - share(F.sum(hit).over(whole), F.sum(pos).over(whole))).alias("recall_gap"))

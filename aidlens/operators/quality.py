@@ -210,7 +210,7 @@ def data_quality_report(applications: DataFrame, staging: DataFrame, analytic: D
 
 
 def raise_on_alarms(report: DataFrame) -> None:
-    """Stop the run when any alarm is set; only the few alarm rows reach the driver."""
-    hits = report.where("alarm").select("anio", "metric", "value").limit(50).collect()
+    """Stop the run when any alarm is set; a year has three alarms at most."""
+    hits = report.where("alarm").select("anio", "metric", "value").collect()
     if hits:
         raise RuntimeError("quality alarms: " + ", ".join(f"{r.anio}:{r.metric}={r.value}" for r in hits))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlens.operators import cohort, contracts, dashboard
+from aidlens.operators import cohort, contracts, dashboard, quality
+from aidlens.session import work_dir
 from aidlens.sources import tables as T
 
 
@@ -139,7 +142,7 @@ def publish_cohort(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     st = staging(spark, data_dir)
     (st.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("anio")
      .parquet(f"{out_dir}/staging"))
-    write_analytic(cohort.analytic_layer(spark.read.parquet(f"{out_dir}/staging")).select(*cohort.ANALYTIC_COLUMNS),
+    write_analytic(cohort.analytic_layer(spark.read.schema(st.schema).parquet(f"{out_dir}/staging")).select(*cohort.ANALYTIC_COLUMNS),
                    f"{out_dir}/analytic")
     (cohort.null_key_rows(apps).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("anio").parquet(f"{out_dir}/set_aside_null_keys"))
@@ -147,3 +150,44 @@ def publish_cohort(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("anio").json(
         f"{out_dir}/run_metrics")
     return spark.read.schema(metrics.schema).json(f"{out_dir}/run_metrics")
+
+
+def reapplicant_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort.reapplicant_transitions(staging(spark, data_dir))
+
+
+def dashboard_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dashboard's whole data document as one JSON file and return its items as read back."""
+    doc = dashboard.document(staging(spark, data_dir), T.applications(spark, data_dir))
+    path = work_dir(spark, f"dashboard-{uuid.uuid4().hex}")
+    doc.coalesce(1).write.json(path)
+    return dashboard.document_items(spark.read.schema(doc.schema).json(path))
+
+
+def publish_cohort_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, build and write every year, and return what became of each: published, alarm or stopped."""
+    apps, aw, _ = _inputs(spark, data_dir)
+    out = work_dir(spark, f"cohort-{uuid.uuid4().hex}")
+    publish_cohort(spark, data_dir, out)
+    failed = (contracts.applicant_contract_check(apps).unionByName(contracts.award_contract_check(aw))
+              .where("severity = 'error' and failed").select("anio", "check")
+              .unionByName(contracts.duplicate_key_gate(apps).where(~F.col("passed"))
+                           .select("anio", F.lit("duplicate_key_gate").alias("check"))))
+    reasons = failed.groupBy("anio").agg(F.array_join(F.sort_array(F.collect_set("check")), ",").alias("stop_reason"))
+    staged = staging(spark, data_dir)
+    report = quality.data_quality_report(apps, staged, cohort.analytic_layer(staged))
+    report.write.partitionBy("anio").json(f"{out}/quality_report")
+    alarms = (spark.read.schema(report.schema).json(f"{out}/quality_report").where("alarm")
+              .select("anio", F.lit(True).alias("alarm")).distinct())
+    counts = {
+        "set_aside": cohort.null_key_rows(apps).select("anio"),
+        "staging_rows": spark.read.schema("mrun string, anio int").parquet(f"{out}/staging").select("anio"),
+        "analytic_rows": spark.read.schema("nem double, anio_proceso int").parquet(f"{out}/analytic")
+                              .select(F.col("anio_proceso").alias("anio")),
+    }
+    years = apps.select("anio").distinct().join(reasons, "anio", "left").join(alarms, "anio", "left")
+    for name, rows in counts.items():
+        years = years.join(rows.groupBy("anio").agg(F.count(F.lit(1)).alias(name)), "anio", "left")
+    status = F.when(F.col("stop_reason").isNotNull(), "stopped").when(F.col("alarm"), "alarm").otherwise("published")
+    return years.select("anio", status.alias("status"), "stop_reason",
+                        *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in counts])

@@ -144,3 +144,14 @@ def score_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.score_distribution_drift(E.latest_scores(T.batch_scores(spark, data_dir)),
                                       [((FROZEN_MODEL, DEV_YEAR), (FROZEN_MODEL, HOLDOUT_YEAR)),
                                        ((FROZEN_MODEL, HOLDOUT_YEAR), ("forest-2024b", HOLDOUT_YEAR))])
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.calibration(scored(spark, data_dir), G)
+
+
+def subgroup_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error rates of the recorded scores for each group of applicants."""
+    groups = ["genero", "quintil_se4", "cod_depe", "nacionalidad"]
+    rows = scored(spark, data_dir).join(staging(spark, data_dir).select("anio", "mrun", *groups), ["anio", "mrun"])
+    return E.subgroup_performance(rows, G, groups)

@@ -15,9 +15,9 @@ from aidlens.operators import models as MD
 from aidlens.operators.quality import dataset_fingerprint
 from aidlens.plans.cohort_jobs import analytic, staging
 from aidlens.plans.layers import input_signature
-from aidlens.session import work_dir
+from aidlens.session import cut_lineage, work_dir
 from aidlens.sources import tables as T
-from aidlens.sources.storage import child_names
+from aidlens.sources.storage import child_names, signature
 
 TRAIN_YEAR = 2024
 SCORE_YEAR = 2025
@@ -302,7 +302,39 @@ def score_applicants_batch(spark: SparkSession, data_dir: str, year: int = SCORE
     return spark.read.parquet(path).where(F.col("anio") == year).select(*[c.split()[0] for c in BATCH_SCORES_SCHEMA.split(", ")])
 
 
-def unscorable_applicants(spark: SparkSession, data_dir: str, year: int = SCORE_YEAR) -> DataFrame:
-    """Staging rows set aside from scoring because a feature is NULL, with the reason."""
-    return FT.incomplete_rows(staging(spark, data_dir).where(F.col("anio") == year), MODEL_FEATURES).select(
-        "anio", "mrun", "reason")
+def unscorable_applicants(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Staging rows set aside from scoring, with the names of their NULL features; of one year or all."""
+    rows = staging(spark, data_dir)
+    missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), c) for c in MODEL_FEATURES])
+    return (rows if year is None else rows.where(F.col("anio") == year)).select(
+        "anio", "mrun", missing.alias("reason")).where("reason <> ''")
+
+
+HOLDOUT_SCHEMA = ("model_version string, anio int, threshold double, n long, excluded long, positives long, tp long, "
+                  "fp long, tn long, fn long, recall double, precision double, f1 double, fnr double, accuracy double, "
+                  "balanced_accuracy double, roc_auc double, average_precision double")
+
+
+def frozen_model_holdout_test(spark: SparkSession, data_dir: str, year: int = SCORE_YEAR) -> DataFrame:
+    """Evaluate the saved forest on a year that it was not trained on, and write the report."""
+    frozen = frozen_model(spark, data_dir)
+    if frozen is None:
+        return spark.createDataFrame([], HOLDOUT_SCHEMA)
+    if year == frozen["manifest"]["training_year"]:
+        raise ValueError(f"{year} is the year that the model was trained on")
+    frozen = load_frozen_model(spark, frozen["path"])
+    rows = year_rows(spark, data_dir, year)
+    complete = FT.complete_rows(rows, MODEL_FEATURES)
+    scores = cut_lineage(score_table(complete, frozen, [FT.LABEL]).select("model_version", F.col(FT.LABEL).alias("label"), "probability"))
+    g = ["model_version"]
+    total = rows.count()
+    report = (E.threshold_metrics(scores, g, frozen["manifest"]["threshold"])
+              .join(E.roc_auc(scores, g).select(*g, "roc_auc"), g)
+              .join(E.average_precision(scores, g).select(*g, "average_precision"), g)
+              .withColumn("anio", F.lit(year)).withColumn("excluded", F.lit(total) - F.col("n"))
+              .withColumn("positives", F.col("tp") + F.col("fn")))
+    report = report.select(*[F.col(c.split()[0]).cast(c.split()[1]) for c in HOLDOUT_SCHEMA.split(", ")])
+    path = work_dir(spark, f"holdout-{uuid.uuid4().hex}")
+    checksum = hashlib.sha256(repr(signature(spark, f"{frozen['path']}/model")).encode()).hexdigest()
+    report.withColumn("model_checksum", F.lit(checksum)).write.json(path)
+    return spark.read.schema(HOLDOUT_SCHEMA).json(path)

@@ -63,6 +63,8 @@ def store_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assert_reconciled(diff: DataFrame) -> None:
+    """Fail if a report differs from its stored copy, naming how many rows do and the first of them."""
     rows = diff.limit(20).collect()
     if rows:
-        raise AssertionError("monitoring report differs from its stored copy: " + "; ".join(r.row_json for r in rows))
+        raise AssertionError(f"monitoring report differs from its stored copy in {diff.count()} rows, such as "
+                             + "; ".join(r.row_json for r in rows))
