@@ -2,7 +2,8 @@
 
 Each file's encoding is chosen in Spark from its raw bytes: the first of utf-8-sig, utf-8,
 cp1252 and latin-1 that decodes every byte and does not turn the UTF-8 bytes of 'Región'
-into 'RegiÃ³n'.  Files are then read per encoding with every value as text."""
+into 'RegiÃ³n'.  Files with the same encoding and header are then read together with every value as
+text, and all are put together by column name, so the order of a file's columns doesn't matter."""
 
 from __future__ import annotations
 
@@ -21,8 +22,9 @@ BOM = "﻿"
 
 
 def file_encodings(spark: SparkSession, paths) -> DataFrame:
-    """One row per file: path, chosen encoding (NULL when rejected) and its line count."""
-    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), "value")
+    """One row per file: path, chosen encoding (NULL when rejected), its first line and its line count."""
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), "value", place.alias("_place"))
     raw = F.hex(F.col("value").cast("binary"))
     undefined = "^(..)*(" + "|".join(CP1252_UNDEFINED) + ")"
     per = lines.groupBy("path").agg(
@@ -30,14 +32,14 @@ def file_encodings(spark: SparkSession, paths) -> DataFrame:
         F.bool_or(raw.contains(PROBE_UTF8_HEX)).alias("_utf8_word"),
         F.bool_or(raw.contains(PROBE_SINGLE_HEX)).alias("_single_word"),
         F.bool_or(raw.rlike(undefined)).alias("_undef"),
-        F.count(F.lit(1)).alias("lines"))
+        F.min_by("value", "_place").alias("header"), F.count(F.lit(1)).alias("lines"))
     # A single-byte reading turns UTF-8 'Región' into 'RegiÃ³n'; a file that also holds the
     # word in single-byte form was written single-byte, and its 'RegiÃ³n' is literal text.
     per = per.withColumn("_probe", F.col("_utf8_word") & ~F.col("_single_word"))
     enc = (F.when(F.col("_utf8"), F.lit("utf-8-sig"))
            .when(~F.col("_probe") & ~F.col("_undef"), F.lit("cp1252"))
            .when(~F.col("_probe"), F.lit("latin-1")))
-    return per.select("path", enc.alias("encoding"), "lines")
+    return per.select("path", enc.alias("encoding"), "header", "lines")
 
 
 def normalise_header(name: str) -> str:
@@ -55,37 +57,38 @@ def read_with_encoding(spark: SparkSession, paths: list[str], encoding: str) ->
     return df.withColumn("_path", F.col("_metadata.file_path"))
 
 
+def header_names(line: str) -> list[str]:
+    return [normalise_header(name.strip().strip('"')) for name in line.split(";")]
+
+
 def read_extract_files(spark: SparkSession, paths, expected_columns: list[str],
-                       year_pattern: str = r"(\d{4})[^/\d]*$"):
+                       year_pattern: str = r"(\d{4})[^/\d]*$", aliases: dict[str, str] | None = None):
     """Detect encodings, read accepted files as text, and report per file.
 
-    Returns (rows, report): the union of all accepted files' rows (columns in
-    ``expected_columns`` order, missing ones NULL) and one report row per file with
-    anio, encoding, rows and whether its header matched."""
-    enc = file_encodings(spark, paths).collect()
-    parts, report = [], []
-    for enc_name in CANDIDATES:
-        files = [r["path"] for r in enc if r["encoding"] == enc_name]
-        if not files:
-            continue
-        df = read_with_encoding(spark, files, enc_name)
-        for f in files:
-            head = (spark.read.option("sep", ";").option("header", False)
-                    .option("encoding", JAVA_CHARSET[enc_name]).csv(f).limit(1).collect())
-            names = [normalise_header(v or "") for v in (head[0] if head else [])]
-            report.append((f, enc_name, names == [c.lower() for c in expected_columns]))
-        parts.append(df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c)
-                                 for c in expected_columns], "_path"))
-    for r in enc:
-        if r["encoding"] is None:
-            report.append((r["path"], None, False))
-    rows = parts[0] if parts else None
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    rep = spark.createDataFrame(report, "path string, encoding string, header_ok boolean")
+    Returns (rows, report): the rows of all accepted files, with ``expected_columns`` found by name and
+    missing ones NULL, and one report row per file with anio, encoding, rows and whether its header
+    matched.  ``aliases`` maps other names of a column to the expected one."""
+    files = file_encodings(spark, paths).collect()  # one row per file
+    groups: dict[tuple[str, str], list[str]] = {}
+    for f in files:
+        if f["encoding"] is not None:
+            groups.setdefault((f["encoding"], f["header"]), []).append(f["path"])
+    rows = None
+    for (encoding, _), same in groups.items():
+        df = read_with_encoding(spark, same, encoding)
+        for other, name in (aliases or {}).items():
+            if other in df.columns and name not in df.columns:
+                df = df.withColumnRenamed(other, name)
+        part = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c)
+                           for c in expected_columns], "_path")
+        rows = part if rows is None else rows.unionByName(part)
+    expected = [c.lower() for c in expected_columns]
+    report = spark.createDataFrame(
+        [(f["path"], f["encoding"], f["encoding"] is not None and header_names(f["header"]) == expected) for f in files],
+        "path string, encoding string, header_ok boolean")
     counts = (rows.groupBy(F.col("_path").alias("path")).agg(F.count(F.lit(1)).alias("rows"))
               if rows is not None else spark.createDataFrame([], "path string, rows long"))
-    out = rep.join(counts, "path", "left").select(
+    out = report.join(counts, "path", "left").select(
         F.regexp_extract("path", year_pattern, 1).cast("int").alias("anio"), "encoding",
         F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "header_ok")
     return (rows.drop("_path") if rows is not None else None), out

@@ -39,3 +39,13 @@ def test_encodings_and_round_trip(spark):
     assert ("2018", "1", "Región de Ñuble") in got and ("2018", "2", None) in got
     assert ("2020", "4", "Región € 5") in got and ("2020", "5", "RegiÃ³n suelta") in got
     assert ("2021", "6", "Región\x81") in got
+
+
+def test_columns_are_found_by_name(spark):
+    d = tempfile.mkdtemp(prefix="aidlens-extracts-")
+    files = [_write(d, "a_2023.csv", "MRUN;NEM;FEC_NAC_ALU\n1;500;01/02/2003\n", "utf-8"),
+             _write(d, "a_2024.csv", "NEM;FEC_NAC;MRUN\n600;2004-02-01;2\n", "utf-8"),
+             _write(d, "a_2025.csv", "FEC_NAC;MRUN\n2005-02-01;3\n", "utf-8")]
+    rows, report = X.read_extract_files(spark, files, ["mrun", "nem", "fec_nac"], aliases={"fec_nac_alu": "fec_nac"})
+    assert {tuple(r) for r in rows.collect()} == {("1", "500", "01/02/2003"), ("2", "600", "2004-02-01"), ("3", None, "2005-02-01")}
+    assert not any(r.header_ok for r in report.collect())
