@@ -26,6 +26,7 @@ FORBIDDEN_FEATURES = {"mrun", "rut", "key", "obtuvo_beneficio", "obtuvo_benefici
                       "beneficio_beca_fscu"}
 SPLIT_SEED = 42
 VALID_SHARE = 0.2
+COPY_BLOCK = 10_000
 SPLIT_BUCKETS = 4096
 
 
@@ -158,13 +159,15 @@ def stratified_split(df: DataFrame, label: str = LABEL, valid_share: float = VAL
     j = prof.join(bc.select(label, "_b", "_before", "_cum", "_q"), [label, "_b"])
     w = Window.partitionBy(label, "_b").orderBy("_h", *[F.col(c).asc_nulls_first() for c in cols]) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    boundary = (F.col("_before") < F.col("_q")) & (F.col("_cum") > F.col("_q"))
     prior = F.col("_before") + F.sum("_c").over(w) - F.col("_c")
     n_valid = (F.when(F.col("_cum") <= F.col("_q"), F.col("_c"))
                .when(F.col("_before") >= F.col("_q"), F.lit(0))
                .otherwise(F.least(F.greatest(F.col("_q") - prior, F.lit(0)), F.col("_c"))))
-    j = j.withColumn("_nv", F.when(boundary, n_valid).otherwise(n_valid))
-    rows = j.select(*cols, "_nv", F.explode(F.sequence(F.lit(1), F.col("_c").cast("int"))).alias("_i"))
+    j = j.withColumn("_nv", n_valid)
+    # A frequent profile's copies are made block by block in many tasks, not as one array in one.
+    blocks = j.withColumn("_k", F.explode(F.sequence(F.lit(0), F.floor((F.col("_c") - 1) / COPY_BLOCK)))).repartition("_h", "_k")
+    copies = F.sequence(F.col("_k") * COPY_BLOCK + 1, F.least(F.col("_c"), (F.col("_k") + 1) * COPY_BLOCK))
+    rows = blocks.select(*cols, "_nv", F.explode(copies).alias("_i"))
     return rows.select(*cols, F.when(F.col("_i") <= F.col("_nv"), "valid").otherwise("train").alias("split"))
 
 

@@ -75,3 +75,11 @@ def test_feature_matrix_rejects_forbidden(spark):
         pass
     m = FT.build_feature_matrix(df, 2024, 2024).collect()
     assert len(m[0].features) == 3 + 6 + 2 + 2
+
+
+def test_split_quota_holds_with_one_profile_for_most_rows(spark):
+    rows = spark.range(25_000).selectExpr("cast(if(id < 24000, 1, id) as int) x", "cast(id % 2 as int) obtuvo_beneficio")
+    split = FT.stratified_split(rows)
+    counts = {(r[0], r[1]): r[2] for r in split.groupBy("obtuvo_beneficio", "split").count().collect()}
+    assert counts == {(0, "valid"): 2500, (0, "train"): 10_000, (1, "valid"): 2500, (1, "train"): 10_000}
+    assert split.groupBy("x").count().where("x = 1").first()["count"] == 24_000
