@@ -32,7 +32,8 @@ from aidlens.llm.hashing import chunks, span_hashes, word_spans
 # Letters that a digit or sign may stand for.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
               "!": "i", "|": "il", "+": "t", "*": "aeiou"}
-_SIGN = "[0134578 9@$!|+*]".replace(" ", "")
+_SIGN = "[01345789@$!|+*]"
+# Tokens with signs between letters or before them or with a letter drawn out, and letters spaced out.
 DISGUISED = re.compile(
     rf"(?<!\S)(?=\S*[a-z])\S{{0,20}}?(?:[a-z]{_SIGN}{{1,3}}(?=[a-z])|(?<!\S){_SIGN}{{1,3}}(?=[a-z][a-z])|([a-z])\1\1)\S{{0,20}}(?!\S)"
     r"|(?<![^\W_])(?:[a-z][ .\-_]){3,20}[a-z](?![^\W_])")
