@@ -115,15 +115,6 @@ def complete_rows(df: DataFrame, required: list[str]) -> DataFrame:
     return df.where(cond)
 
 
-def incomplete_rows(df: DataFrame, required: list[str]) -> DataFrame:
-    """Rows set aside because a numeric or ordinal feature is NULL, with the reason."""
-    reason = None
-    for c in required:
-        reason = F.when(F.col(c).isNull(), F.lit(f"null_feature:{c}")) if reason is None else \
-            reason.when(F.col(c).isNull(), F.lit(f"null_feature:{c}"))
-    return df.withColumn("reason", reason).where(F.col("reason").isNotNull())
-
-
 def build_feature_matrix(analytic: DataFrame, train_year: int = 2024, scored_year: int | None = None,
                          numeric=tuple(NUMERIC + ORDINAL), nominal=tuple(NOMINAL)) -> DataFrame:
     numeric, nominal = list(numeric), list(nominal)
@@ -180,3 +171,15 @@ def class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
 def with_weights(df: DataFrame, weights: DataFrame, label: str = LABEL, col: str = "weight") -> DataFrame:
     """Attach the (two-row) weight table by label."""
     return df.join(F.broadcast(weights.select(label, F.col("weight").alias(col))), label, "left")
+
+
+def training_matrix(split: DataFrame, nominal=(*NOMINAL, "etnia")) -> tuple[DataFrame, dict]:
+    """The rows of ``split`` with ``features``, and the preprocessing learned from its 'train' rows.
+
+    Rare values of ``RARE_COLUMNS`` are grouped before the categories of all nominal columns are listed."""
+    assert_no_forbidden([*NUMERIC, *ORDINAL, *nominal])
+    kept = rare_category_fit(split.where("split = 'train'")).collect()  # one row for each value
+    grouped = apply_rare_grouping(split.withColumn("_row", F.struct(*split.columns)), kept)
+    cats = nominal_categories(grouped.where("split = 'train'"), list(nominal))
+    fitted = {"numeric": NUMERIC + ORDINAL, "kept": sorted([r["column"], r["value"]] for r in kept if r["kept"]), "categories": cats}
+    return grouped.select("_row.*", feature_array(NUMERIC + ORDINAL, list(nominal), cats).alias("features")), fitted

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -223,7 +224,7 @@ def frozen_model(spark: SparkSession, data_dir: str, year: int = TRAIN_YEAR) ->
     None when the year has no trainable rows (for example when its build was stopped)."""
     k = _key(spark, data_dir, year)
     if k not in _FROZEN:
-        name = hashlib.sha256(repr(k[1:]).encode()).hexdigest()[:32]
+        name = hashlib.sha256(repr((k[1:], FROZEN_TREES, MD.FROZEN_THRESHOLD, MD.SEED)).encode()).hexdigest()[:32]
         path = work_dir(spark, f"frozen-{name}")
         _FROZEN[k] = load_frozen_model(spark, path) or fit_frozen_model(spark, data_dir, path, year)
     return _FROZEN[k]
@@ -338,3 +339,13 @@ def frozen_model_holdout_test(spark: SparkSession, data_dir: str, year: int = SC
     checksum = hashlib.sha256(repr(signature(spark, f"{frozen['path']}/model")).encode()).hexdigest()
     report.withColumn("model_checksum", F.lit(checksum)).write.json(path)
     return spark.read.schema(HOLDOUT_SCHEMA).json(path)
+
+
+def prepare_training_matrix(spark: SparkSession, data_dir: str, year: int = TRAIN_YEAR) -> DataFrame:
+    """Split and encode a development year, and save what was learned for encoding later years alike."""
+    if year >= SCORE_YEAR:
+        raise ValueError(f"{year} is held out for the final test")
+    rows, fitted = FT.training_matrix(split(spark, data_dir, year))
+    spark.createDataFrame([(json.dumps(fitted),)], "preprocessing string").coalesce(1).write.json(
+        work_dir(spark, f"preprocessing-{uuid.uuid4().hex}"))
+    return rows.select("split", *[c for c in SPLIT_COLUMNS if c != "anio_proceso"], "features")

@@ -83,3 +83,15 @@ def test_split_quota_holds_with_one_profile_for_most_rows(spark):
     counts = {(r[0], r[1]): r[2] for r in split.groupBy("obtuvo_beneficio", "split").count().collect()}
     assert counts == {(0, "valid"): 2500, (0, "train"): 10_000, (1, "valid"): 2500, (1, "train"): 10_000}
     assert split.groupBy("x").count().where("x = 1").first()["count"] == 24_000
+
+
+def test_training_matrix_learns_from_train_rows_only(spark):
+    row = lambda split, cod, etnia: (split, 500.0, 3, cod, 18, 1, 0, etnia, 1)
+    rows = [row("train", 1, 1)] * 120 + [row("train", 2, 5), row("train", None, None), row("valid", 1, 9), row("valid", 2, 5), row("valid", 7, 1)]
+    df = spark.createDataFrame(rows, "split string, nem double, quintil_se4 int, cod_depe int, edad int, genero int, "
+                                     "nacionalidad int, etnia int, obtuvo_beneficio int")
+    out, fitted = FT.training_matrix(df)
+    assert fitted["categories"] == {"cod_depe": ["-999", "1"], "genero": ["1"], "nacionalidad": ["0"], "etnia": ["1", "5"]}
+    slots = {(r.split, r.cod_depe, r.etnia): r.features[3:] for r in out.collect()}
+    assert slots["valid", 1, 9] == [0, 1, 1, 1, 0, 0] and slots["valid", 7, 1] == [1, 0, 1, 1, 1, 0]
+    assert slots["train", 2, 5] == [1, 0, 1, 1, 0, 1] and slots["train", None, None] == [0, 0, 1, 1, 0, 0]
