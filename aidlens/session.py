@@ -11,14 +11,17 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "aidlens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with AQE, UTC time and Arrow on; the web UI stays off."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session with AQE, UTC time and Arrow on; the web UI stays off.
+
+    Without ``shuffle_partitions`` a local session uses 8, and a cluster keeps its own setting."""
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -26,6 +29,8 @@ def build_session(master: str = "local[*]", app_name: str = "aidlens",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
@@ -35,12 +40,14 @@ def build_session(master: str = "local[*]", app_name: str = "aidlens",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's checkpoint folder; create a scratch one only when none is set."""
+    """Return the cluster's checkpoint folder; a local session without one gets a scratch folder."""
     current = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     scratch = tempfile.mkdtemp(prefix="aidlens-ckpt-")
     spark.conf.set(CHECKPOINT_KEY, scratch)
     spark.sparkContext.setCheckpointDir(scratch)
