@@ -151,15 +151,15 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; a special token's string stands for that token."""
         parts = [self.segments(t) for t in texts]
-        new = {c for p in parts for c in p} - self.known.keys()
+        new = set().union(*parts).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = {c for p in parts for c in p}
+            new = set().union(*parts)
         found = {c: self.pieces(c) for c in new if c not in self.special}
         words = {w for p in found.values() for w in p}
         if len(self.encoded) + len(words) > CACHED_WORDS:
             self.encoded.clear()
-        self.encoded |= self.encode_words(words - self.encoded.keys())
+        self.encoded |= self.encode_words(words.difference(self.encoded))
         for c in new:
             self.known[c] = (np.int32(self.special[c]).tobytes() if c in self.special
                              else b"".join([self.encoded[w] for w in found[c]]))
