@@ -61,7 +61,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and whether the document stays."""
-    groups = near_duplicate_groups(read_documents(spark, data_dir))
+    groups = near_duplicate_groups(read_documents(spark, data_dir), percent=85)
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
                          (F.col("id") == F.col("component")).alias("kept"))
 
