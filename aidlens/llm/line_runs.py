@@ -1,9 +1,10 @@
-"""Repeated runs of lines: found by winnowing over line hashes, deleted after their first occurrence.
+"""Repeated runs of lines: found by fingerprints of lines, deleted after their first occurrence.
 
-Each document is a sequence of hashed lines (blank lines left out; case and spacing ignored).  Of every
-two neighbouring pairs of lines the one with the smaller hash is a fingerprint, so any run of three lines
-or more has one wherever it occurs.  Fingerprints are joined to their first occurrence in the order of
-ids and lines, the match is extended up and down as far as the lines agree, and the later run goes.
+Each document is a sequence of hashed lines (blank lines left out; case and spacing ignored).  A line of
+ten words or more is a fingerprint by itself, a shorter one together with the next line.  So any repeated
+long line and any run of two lines or more is found wherever it occurs; a single short line may recur by
+chance and stays.  Fingerprints are joined to their first occurrence in the order of ids and lines, the
+match is extended up and down as far as the lines agree, and the later run goes.
 Every deleted line has an equal line before it, so no content is lost.
 
 Null and empty texts have no lines.  A repeated id is one document whose rows are treated alike.
@@ -22,25 +23,20 @@ from aidlens.functions.plan import bounded_broadcast
 from aidlens.llm.common import written
 from aidlens.llm.hashing import chunks, mix, word_hashes
 
-PAIRS_IN_WINDOW = 2
+LONG_LINE = 10  # words
 
 
-def fingerprints(lines: np.ndarray) -> np.ndarray:
-    """Positions whose pair (line, next line) has the least hash of some window of pairs."""
-    if len(lines) < 2:
-        return np.zeros(0, np.int64)
-    pair = pair_keys(lines)
-    width = min(PAIRS_IN_WINDOW, len(pair))
-    windows = np.lib.stride_tricks.sliding_window_view(pair, width)
-    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+def fingerprints(lines: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and keys of a text's fingerprints; only a short last line has none."""
+    long = n_words >= LONG_LINE
+    following = np.append(lines[1:], np.uint64(0))
+    keys = mix(lines * np.uint64(3) + np.where(long, np.uint64(1), following))
+    at = np.flatnonzero(long | (np.arange(len(lines)) < len(lines) - 1))
+    return at, keys[at]
 
 
-def pair_keys(lines: np.ndarray) -> np.ndarray:
-    return mix(lines[:-1] * np.uint64(3) + lines[1:])
-
-
-def line_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and number of each line with a word, and the bounds of each text's."""
+def line_hashes(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """Hash, number and count of words of each line with a word, and the bounds of each text's."""
     split = [t.split("\n") for t in texts]
     word, ends = word_hashes(pa.array([line for s in split for line in s], pa.string()))
     order = np.arange(len(word)) - np.repeat(ends[:-1], np.diff(ends))
@@ -48,17 +44,15 @@ def line_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     used = np.flatnonzero(np.diff(ends))
     bounds = np.cumsum([0, *map(len, split)])
     number = used - np.repeat(bounds[:-1], np.diff(bounds))[used]
-    return mix(total[ends[used + 1]] - total[ends[used]]), number, np.searchsorted(used, bounds)
+    return mix(total[ends[used + 1]] - total[ends[used]]), number, np.diff(ends)[used], np.searchsorted(used, bounds)
 
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in chunks(batch.column("text")):
             rows = batch.slice(start, stop - start)
-            value, number, bounds = line_hashes([t or "" for t in rows.column("text").to_pylist()])
-            at = [fingerprints(value[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-            keys = [pair_keys(value[a:b])[p] if len(p) else np.zeros(0, np.uint64)
-                    for a, b, p in zip(bounds[:-1], bounds[1:], at)]
+            value, number, n_words, bounds = line_hashes([t or "" for t in rows.column("text").to_pylist()])
+            at, keys = zip(*[fingerprints(value[a:b], n_words[a:b]) for a, b in zip(bounds[:-1], bounds[1:])])
             marks = np.cumsum([0, *map(len, at)]).astype(np.int32)
             lists = lambda ends, x: pa.ListArray.from_arrays(ends.astype(np.int32), x)
             yield pa.RecordBatch.from_arrays(
