@@ -1,6 +1,8 @@
 """Repeated passages: units of text that stood before, removed with their original offsets.
 
-A unit is a line or, within a line, a sentence, so that a passage is found wherever it was pasted in.
+A unit is a line or, within a line, a sentence or a part of one.  A sentence is parted where a word's hash
+is the least among its neighbours', away from the sentence's ends.  So a passage without an end of its own
+falls into equal units whatever surrounds it, except for a few words at its edges.
 Units are normalised (case and spacing ignored) and hashed.  Digests are grouped over all documents, the
 occurrence with the smallest id and offset stays, and later ones go if they lie in an unbroken run of
 repeated units with 20 words or more.  Units of under four words count for half, as they recur by chance.
@@ -24,6 +26,19 @@ from aidlens.llm.hashing import chunks, mix, word_hashes, word_spans
 
 MIN_WORDS = 20
 SHORT_UNIT = 4
+NEIGHBOURS = 3  # on each side of a word after which a sentence is parted
+
+
+def parted(word: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Marks words after which a sentence is parted, given how many of its words lie up to there and after it.
+
+    Equal words all count as the least, so that one word said over and over is parted everywhere."""
+    hashed = mix(word + np.uint64(1))
+    least = (before >= SHORT_UNIT) & (after >= SHORT_UNIT)
+    for k in range(1, NEIGHBOURS + 1):
+        least[:-k] &= hashed[:-k] <= hashed[k:]
+        least[k:] &= hashed[k:] <= hashed[:-k]
+    return least
 
 
 def units(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -36,6 +51,9 @@ def units(texts: pa.Array) -> tuple[np.ndarray, ...]:
     last[:-1] |= (breaks[starts[1:]] > breaks[stops[:-1]]) | (row[1:] != row[:-1])
     last[-1:] = True
     end = np.flatnonzero(last) + 1
+    length = np.diff(end, prepend=0)
+    after = np.repeat(end, length) - np.arange(len(word)) - 1
+    end = np.flatnonzero(last | parted(word, np.repeat(length, length) - after, after)) + 1
     begin = np.concatenate([[0], end[:-1]]).astype(np.int64) if len(end) else end
     order = np.arange(len(word)) - np.repeat(begin, end - begin)
     total = np.concatenate([[np.uint64(0)], np.cumsum(mix(word + order.astype(np.uint64)), dtype=np.uint64)])
