@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidlens.functions.plan import bounded_broadcast
-from aidlens.llm import quality_rules, sharding, url_rules
+from aidlens.llm import quality_classifier, quality_rules, ranked_search, sharding, url_rules
 from aidlens.llm.bpe import encode_and_decode
 from aidlens.llm.common import read_benchmark, read_documents
 from aidlens.llm.decontaminate import contained_items
@@ -22,6 +22,7 @@ WORD_VOCABULARY = "word_bpe_49k.json"  # in the folder that TOKENIZER_DIR names
 # Host, path and verdict of the page rules.
 PAGE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
               ("net", "/es/", "block"), ("net", "/fr/", "block")]
+QUALITY_TRAINING_ROWS = 20_000  # labelled documents that the quality classifier learns from at most
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +91,21 @@ def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much closer each document is to those labelled as good than to all documents."""
     good = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").where("quality = 1")
     return score_documents(read_documents(spark, data_dir), good)
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from at most ``QUALITY_TRAINING_ROWS`` of four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").select("doc_id", "quality")
+    sample = labels.where(~held_out & F.col("quality").isNotNull()).orderBy(
+        F.xxhash64("doc_id"), "doc_id", "quality").limit(QUALITY_TRAINING_ROWS)
+    weights = quality_classifier.train(docs.join(F.broadcast(sample), "doc_id"), label="quality")
+    return quality_classifier.quality_scores(docs, weights, ["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    index = ranked_search.build_index(read_documents(spark, data_dir))
+    return ranked_search.search(index, read_benchmark(spark, data_dir), 10, "item_id").withColumnRenamed("query_id", "item_id")
