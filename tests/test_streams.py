@@ -1,89 +1,111 @@
-"""Streams equal their batch counterparts across several micro-batches and a restart."""
+"""Streams give the same as batch jobs, also when they stop in between and go on with later files."""
 
 import os
+import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aidlens.operators import requests as R
-from aidlens.streaming import requests_stream as S
+from aidlens.streaming import log_stream, requests_stream, throttle_stream
+from aidlens.streaming.runs import STORE_KEY
 
 
-@pytest.fixture(scope="module")
-def split_requests(spark, mid_dir):
-    """score_requests cut into four files by logged_at, so the stream sees several batches."""
-    src = spark.read.parquet(f"{mid_dir}/score_requests.parquet")
+def split_by(df, column, parts):
+    """``df`` as Parquet files that follow one another by ``column``."""
     out = tempfile.mkdtemp(prefix="aidlens-stream-src-")
-    q = src.select(F.percentile_approx("logged_at", [0.25, 0.5, 0.75]).alias("q")).collect()[0].q
-    bounds = [None, *q, None]
-    for i in range(4):
-        part = src
-        if bounds[i] is not None:
-            part = part.where(F.col("logged_at") >= F.lit(bounds[i]))
-        if bounds[i + 1] is not None:
-            part = part.where(F.col("logged_at") < F.lit(bounds[i + 1]))
+    cuts = df.select(F.percentile_approx(column, [i / parts for i in range(1, parts)]).alias("q")).first().q
+    files = []
+    for i, (low, high) in enumerate(zip([None, *cuts], [*cuts, None])):
+        part = df if low is None else df.where(F.col(column) >= F.lit(low))
+        part = part if high is None else part.where(F.col(column) < F.lit(high))
         part.coalesce(1).write.parquet(f"{out}/part{i}")
-        files = [f for f in os.listdir(f"{out}/part{i}") if f.endswith(".parquet")]
-        os.rename(f"{out}/part{i}/{files[0]}", f"{out}/req-{i}.parquet")
-    return src, f"{out}/req-*.parquet"
-
-
-def test_ingest_equals_batch_validation(spark, split_requests):
-    src, glob = split_requests
-    out = "file://" + tempfile.mkdtemp(prefix="aidlens-ingest-")
-    S.ingest(spark, glob, src.schema, out)
-    S.ingest(spark, glob, src.schema, out)  # restart: nothing new, nothing repeated
-    got = S.ingested(spark, out)
-    assert got.count() == got.select("request_id").distinct().count()
-    exp = R.validate_score_requests(src)
-    acc = got.where("store = 'accepted'").select("request_id")
-    assert acc.exceptAll(exp.where("accepted").select("request_id")).count() == 0
-    assert exp.where("accepted").select("request_id").exceptAll(acc).count() == 0
-    q = got.where("store = 'quarantine'").select("request_id", "reason")
-    assert q.exceptAll(exp.where("not accepted").select("request_id", "reason")).count() == 0
-
-
-def test_throttle_stream_equals_batch_over_non_late(spark, split_requests):
-    src, glob = split_requests
-    out = "file://" + tempfile.mkdtemp(prefix="aidlens-throttle-")
-    S.throttle_stream(spark, glob, src.schema, out)
-    S.flush_throttle(spark, out)
-    got = S.throttle_output(spark, out)
-    assert got.count() == src.select("request_id").distinct().count()
-    non_late = got.where("not late").select("request_id", "client", "path", "received_at")
-    exp = R.throttle(non_late).select("request_id", "admitted", "retry_after")
-    diff = got.where("not late").select("request_id", "admitted", "retry_after").exceptAll(exp)
-    assert diff.count() == 0
-
-
-def test_log_windows_equal_batch_counts(spark, mid_dir):
-    log = spark.read.parquet(f"{mid_dir}/request_log.parquet")
-    out = "file://" + tempfile.mkdtemp(prefix="aidlens-logwin-")
-    src = tempfile.mkdtemp(prefix="aidlens-log-src-")
-    q = log.select(F.percentile_approx("shipped_at", [0.33, 0.66]).alias("q")).collect()[0].q
-    bounds = [None, *q, None]
-    for i in range(3):  # written one after another, so file times follow shipped_at
-        part = log
-        if bounds[i] is not None:
-            part = part.where(F.col("shipped_at") >= F.lit(bounds[i]))
-        if bounds[i + 1] is not None:
-            part = part.where(F.col("shipped_at") < F.lit(bounds[i + 1]))
-        part.coalesce(1).write.parquet(f"{src}/p{i}")
-        name = [f for f in os.listdir(f"{src}/p{i}") if f.endswith(".parquet")][0]
-        os.rename(f"{src}/p{i}/{name}", f"{src}/log-{i}.parquet")
-    S.log_window_stream(spark, f"{src}/log-*.parquet", log.schema, out)
-    S.flush_windows(spark, out)
-    got = S.window_output(spark, out)
-    assert got.count() == got.select("window_start", "path").distinct().count()
-    # Batch restatement: per-line lateness from the running maximum over earlier-shipped lines.
-    from pyspark.sql import Window
-    ev = R.request_events(R.parse_request_log(log)).select(
-        "event_time", "path", "status_code", F.unix_micros("shipped_at").alias("sh"), F.unix_micros("event_time").alias("t"))
-    m = F.max("t").over(Window.orderBy("sh").rangeBetween(Window.unboundedPreceding, -1))
-    kept = ev.withColumn("bound", m).where(
-        F.col("bound").isNull() | ((F.floor(F.col("t") / 60_000_000) * 60_000_000 + 60_000_000) > F.col("bound") - 600_000_000))
-    exp = kept.groupBy(F.date_trunc("minute", "event_time").alias("window_start"), "path").agg(
-        F.count(F.lit(1)).alias("requests"), F.sum((F.col("status_code") >= 500).cast("long")).alias("errors"),
-        F.sum((F.col("status_code") == 429).cast("long")).alias("throttled"))
-    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+        files += [f"{out}/part{i}/{f}" for f in os.listdir(f"{out}/part{i}") if f.endswith(".parquet")]
+    return files
+
+
+class Arrivals:
+    """A source folder into which files arrive between two runs of a stream."""
+
+    def __init__(self, files):
+        self.files, self.folder = list(files), tempfile.mkdtemp(prefix="aidlens-arrivals-")
+        self.glob = f"{self.folder}/*.parquet"
+        self.out = "file://" + tempfile.mkdtemp(prefix="aidlens-stream-out-")
+
+    def next(self, n):
+        for path in self.files[:n]:
+            # Copied under a name that sorts by arrival, with a new modification time.
+            shutil.copyfile(path, f"{self.folder}/{len(os.listdir(self.folder)):03}.parquet")
+        del self.files[:n]
+
+
+@pytest.fixture(scope="module")
+def requests(spark, data_root):
+    """Requests of which some are repeated with other values."""
+    table = spark.read.parquet(f"{data_root}/odd/score_requests.parquet")
+    return table, split_by(table, "logged_at", 4)
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_ingest_equals_batch_validation(spark, requests):
+    table, files = requests
+    source = Arrivals(files)
+    before = spark.conf.get(STORE_KEY, None)
+    for n in (2, 0, 2):  # the second run finds nothing new
+        source.next(n)
+        requests_stream.ingest(spark, source.glob, table.schema, source.out)
+    assert spark.conf.get(STORE_KEY, None) == before
+    store = F.when(F.col("accepted"), "accepted").otherwise("quarantine")
+    expected = R.validate_score_requests(table).select("request_id", "received_at", "path", store.alias("store"), "reason")
+    assert same_rows(requests_stream.ingested(spark, source.out).drop("client"), expected)
+
+
+def test_throttle_equals_batch_over_punctual_requests(spark, requests):
+    table, files = requests
+    source = Arrivals(files)
+    for n, close in ((1, False), (2, False), (1, True)):
+        source.next(n)
+        throttle_stream.throttle_stream(spark, source.glob, table.schema, source.out, close=close)
+    found = throttle_stream.throttled(spark, source.out).persist()
+    # Lateness by its definition: the latest request among all that were logged before.
+    first = R.first_logged(table, "path", *R.CLIENT).withColumn("client", R.client_of())
+    micros = F.unix_micros("received_at")
+    newest = F.max(micros).over(Window.orderBy(F.unix_micros("logged_at")).rangeBetween(Window.unboundedPreceding, -1))
+    judged = first.withColumn("late", F.coalesce(micros < newest - 600_000_000, F.lit(False))).select(
+        "request_id", "client", "path", "received_at", "late").persist()
+    assert same_rows(found.select(judged.columns), judged)
+    expected = R.throttle(judged.where("not late").drop("late"))
+    assert same_rows(found.where("not late").drop("late"), expected.select(found.drop("late").columns))
+    assert found.where("late and (admitted is not null or retry_after is not null)").count() == 0
+    assert found.where("late").count() > 0 and found.where("not admitted").count() > 0
+
+
+def test_log_windows_equal_batch_counts(spark, data_root):
+    log = spark.read.parquet(f"{data_root}/sf0.001/request_log.parquet")
+    source = Arrivals(split_by(log, "shipped_at", 3))
+    for n, close in ((1, False), (2, True)):
+        source.next(n)
+        log_stream.log_window_stream(spark, source.glob, log.schema, source.out, close=close)
+    found = log_stream.log_windows(spark, source.out)
+    event = R.request_events(R.parse_request_log(log)).withColumn("minute", F.date_trunc("minute", "event_time"))
+    newest = F.max(F.unix_micros("event_time")).over(
+        Window.orderBy(F.unix_micros("shipped_at")).rangeBetween(Window.unboundedPreceding, -1))
+    kept = event.withColumn("newest", newest).where(
+        "newest is null or unix_micros(minute) + 60000000 > newest - 600000000")
+    expected = kept.groupBy(F.col("minute").alias("window_start"), "path").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status_code") >= 500).alias("errors"),
+        F.count_if(F.col("status_code") == 429).alias("throttled"))
+    assert same_rows(found, expected)
+
+
+def test_streams_without_input(spark, requests):
+    source = Arrivals([])
+    requests_stream.ingest(spark, source.glob, requests[0].schema, source.out)
+    throttle_stream.throttle_stream(spark, source.glob, requests[0].schema, source.out + "/throttle", close=True)
+    assert requests_stream.ingested(spark, source.out).count() == 0
+    assert throttle_stream.throttled(spark, source.out + "/throttle").count() == 0
