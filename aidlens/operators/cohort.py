@@ -20,6 +20,8 @@ STAGING_COLUMNS = [
     "beneficios_asignados_raw", "tiene_gratuidad", "tiene_fscu", "tiene_beca", "tiene_otro",
     "tipo_beneficio", "solo_desconocido", "obtuvo_beneficio_raw",
 ]
+_TEXT = ("mrun", "proceso", "fec_nac", "nombre_region", "nombre_comuna", "beneficios_validos", "beneficios_asignados_raw", "tipo_beneficio")
+STAGING_SCHEMA = ", ".join(f"{c} {'string' if c in _TEXT else 'double' if c == 'nem' else 'int'}" for c in STAGING_COLUMNS)
 ANALYTIC_COLUMNS = [
     "nem", "quintil_se4", "cod_depe", "edad", "genero", "nacionalidad", "etnia", "obtuvo_beneficio",
     "anio_proceso", "tipo_beneficio", "beneficios_validos", "beneficios_asignados_raw", "tiene_gratuidad",

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aidlens.functions.digests import differing_parts, hashed
+
 EPSILON = 1e-6
 DECILES = [i / 10 for i in range(11)]
 # PSI status bounds: below the first is stable, below the second watch, else high drift.
@@ -207,10 +209,12 @@ def policy_decision(status: DataFrame) -> DataFrame:
 def reconcile(stored: DataFrame, generated: DataFrame) -> DataFrame:
     """Rows that differ between two tables with the same columns, as a multiset.
 
-    Each surplus occurrence becomes one row with its side and the row as sorted-key JSON."""
+    Only parts of the tables with different digests are compared row by row.  Each surplus occurrence becomes one
+    row with its side and the row as sorted-key JSON."""
     cols = sorted(stored.columns)
-    gen = generated.select(*cols)
-    st = stored.select(*cols)
+    st, gen = hashed(stored.select(*cols), *cols), hashed(generated.select(*cols), *cols)
+    parts = differing_parts(st, gen, [])
+    st, gen = (rows.join(parts, "part", "left_semi").select(*cols) for rows in (st, gen))
 
     def js(df, side):
         return df.select(F.lit(side).alias("side"),

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aidlens.functions.digests import group_digests, row_hash
 from aidlens.functions.plan import count_if
 from aidlens.functions.text import clean_key, is_present, parse_number, ustrip
 from aidlens.operators.cohort import NUMERIC_COLUMNS, population
@@ -21,8 +22,6 @@ TEXT_COLUMNS = ["proceso", "nombre_region", "nombre_comuna"]
 # Signs of UTF-8 text decoded as Latin-1, and correctly decoded words expected in the data.
 MOJIBAKE_SIGNS = ["Ã", " Â"]
 KNOWN_WORDS = ["Región", "Ñuble", "Ñuñoa", "Biobío", "Los Ríos", "Araucanía"]
-FIELD_SEP = "\u001f"
-NULL_MARK = "\u0000"
 
 
 def audited_numeric_cast(applications: DataFrame, columns=tuple(NUMERIC_COLUMNS)) -> DataFrame:
@@ -145,25 +144,13 @@ def mojibake_audit(applications: DataFrame, columns=tuple(TEXT_COLUMNS)) -> Data
     return g.withColumn("suspect", F.col("bad_sign_rows") > 0)
 
 
-def row_hash(df: DataFrame, exclude: tuple = ()) -> F.Column:
-    """SHA-256 of a row's canonical text: values in column order joined by U+001F,
-    NULL written as U+0000, integers in decimal, strings unchanged."""
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit(NULL_MARK)) for c in df.columns if c not in exclude]
-    return F.sha2(F.concat_ws(FIELD_SEP, *parts), 256)
-
-
 def dataset_fingerprint(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per (table_name, anio): row count and an order-independent content digest.
-
-    The digest is SHA-256 over the sorted row hashes of the group.  That hash is
-    sequential by definition, so each (table, year) group's hashes meet in one task."""
+    """One row per (table_name, anio): row count, and SHA-256 over the year's sorted row hashes."""
     out = None
     for name, df in tables.items():
-        h = df.select(F.col("anio"), row_hash(df).alias("_h"))
-        g = h.groupBy("anio").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sha2(F.array_join(F.array_sort(F.collect_list("_h")), "\n"), 256).alias("fingerprint"))
-        g = g.select(F.lit(name).alias("table_name"), "anio", "rows", "fingerprint")
+        hashes = df.select("anio", row_hash(df).alias("hash"))
+        g = group_digests(hashes, "anio", "hash", "hash").select(
+            F.lit(name).alias("table_name"), "anio", "rows", F.col("sha256").alias("fingerprint"))
         out = g if out is None else out.unionByName(g)
     return out
 
