@@ -9,8 +9,10 @@ import math
 import time
 from dataclasses import dataclass, field
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression, NaiveBayes,
                                        RandomForestClassificationModel, RandomForestClassifier)
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,6 +104,22 @@ def estimator(kind: str, n_rows: int, bins: int = 32, n_trees: int = 50, weight_
     raise ValueError(f"unknown model {kind!r}")
 
 
+def forest_pipeline(rows: DataFrame, n_trees: int, seed: int = SEED) -> tuple[Design, PipelineModel]:
+    """The project's forest, fitted on ``rows``, in one model with its preprocessing, so that it scores raw profiles.
+
+    Class weights are those of all rows; rows with a NULL number are neither learned from nor scored."""
+    design = fit_design(rows)
+    weighted = FT.with_weights(featurize(rows, design, keep=(LABEL,)), FT.class_weights(rows), col="_w")
+    n = weighted.count()
+    forest = estimator("random_forest", n, max_bins(rows), n_trees, "_w", seed).fit(fixed_layout(weighted, n))
+    slots = [f"CAST({c} AS DOUBLE)" for c in design.numeric]
+    slots += [f"IF(CAST({c} AS STRING) <=> '{v}', 1D, 0D)" for c in design.nominal for v in design.cats[c]]
+    names = [f"slot_{i}" for i in range(len(slots))]
+    values = SQLTransformer(statement=f"SELECT *, {', '.join(f'{s} AS {n}' for s, n in zip(slots, names))} FROM __THIS__ "
+                                      f"WHERE {' AND '.join(f'{c} IS NOT NULL' for c in design.numeric)}")
+    return design, PipelineModel([values, VectorAssembler(inputCols=names, outputCol="features"), forest])
+
+
 SCALED = {"logistic_regression", "naive_bayes"}
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from aidlens.functions.digests import differing_parts, hashed
+from aidlens.session import cut_lineage
 
 EPSILON = 1e-6
 DECILES = [i / 10 for i in range(11)]
@@ -56,16 +58,26 @@ def psi_from_counts(counts: DataFrame, keys: list[str], eps: float = EPSILON) ->
     return g.select(*keys, "categories", F.when((F.col("_bt") > 0) & (F.col("_ct") > 0), F.col("_psi")).alias("psi"))
 
 
-def _sides_long(baseline: DataFrame, current: DataFrame, features: list[str], cast: str) -> DataFrame:
-    def long(df, side):
-        items = [F.struct(F.lit(f).alias("feature"), F.col(f).cast(cast).alias("value")) for f in features]
-        return df.select(F.lit(side).alias("_side"), F.explode(F.array(*items)).alias("_f")).select("_side", "_f.*")
-    return long(baseline, "b").unionByName(long(current, "c"))
+def value_counts(rows: DataFrame, features: list[str], periods: list[str] | None = None) -> DataFrame:
+    """How often each value of each feature occurs (``n``), NULL included, in all rows or for each of ``periods``.
 
+    These counts add up over periods, and every drift measure follows from them, so they can be kept in place of the
+    rows.  All values are compared as numbers."""
+    items = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features]
+    keys = periods or []
+    return rows.select(*keys, F.explode(F.array(*items)).alias("_f")).groupBy(*keys, "_f.feature", "_f.value").agg(
+        F.count(F.lit(1)).alias("n"))
 
-def _side_counts(long: DataFrame, keys: list[str]) -> DataFrame:
-    return long.groupBy(*keys).agg(F.sum((F.col("_side") == "b").cast("long")).alias("_bn"),
-                                   F.sum((F.col("_side") == "c").cast("long")).alias("_cn"))
+
+def both_sides(baseline: DataFrame, current: DataFrame, keys: list[str]) -> DataFrame:
+    """``value_counts`` of two sides put together: keys, value, and the counts ``_bn`` and ``_cn``."""
+    one = baseline.select(*keys, "value", F.col("n").alias("_bn"), F.lit(0).cast("long").alias("_cn"))
+    other = current.select(*keys, "value", F.lit(0).cast("long").alias("_bn"), F.col("n").alias("_cn"))
+    return _added(one.unionByName(other), [*keys, "value"])
+
+
+def _added(counts: DataFrame, keys: list[str]) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("_bn").alias("_bn"), F.sum("_cn").alias("_cn"))
 
 
 def _for_each(baseline: DataFrame, name: str, values: list[str]) -> DataFrame:
@@ -73,71 +85,68 @@ def _for_each(baseline: DataFrame, name: str, values: list[str]) -> DataFrame:
     return baseline.sparkSession.createDataFrame([(v,) for v in values], f"{name} string")
 
 
-def categorical_psi(baseline: DataFrame, current: DataFrame, features=CATEGORICAL_FEATURES,
-                    cast: str = "int") -> DataFrame:
-    """PSI of categorical features, values compared as integers, NULL a category."""
-    counts = _side_counts(_sides_long(baseline, current, list(features), cast), ["feature", "value"])
-    return (_for_each(baseline, "feature", list(features)).join(psi_from_counts(counts, ["feature"]), "feature", "left")
+def categorical_psi(baseline: DataFrame, current: DataFrame, features=CATEGORICAL_FEATURES) -> DataFrame:
+    """PSI of categorical features, NULL a category."""
+    features = list(features)
+    counts = both_sides(value_counts(baseline, features), value_counts(current, features), ["feature"])
+    return (_for_each(baseline, "feature", features).join(psi_from_counts(counts, ["feature"]), "feature", "left")
             .fillna(0, ["categories"]))
 
 
-def quantile_edges(long_b: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
-    """Per feature: distinct baseline decile values, ascending (exact or sketch-based)."""
-    v = long_b.where(F.col("value").isNotNull())
-    ps = F.array(*[F.lit(p) for p in DECILES])
-    if approx_accuracy:
-        q = v.groupBy("feature").agg(F.percentile_approx("value", ps, approx_accuracy).alias("_q"))
-    else:
-        vc = v.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_f"))
-        q = vc.groupBy("feature").agg(F.percentile(F.col("value"), ps, F.col("_f")).alias("_q"))
-    return q.select("feature", F.array_sort(F.array_distinct("_q")).alias("edges"))
+def binned_psi(counts: DataFrame, keys: list[str], edges: DataFrame | None = None) -> DataFrame:
+    """PSI of numeric features from counts of ``both_sides``: keys, bins, psi.
+
+    Bins end at the baseline's deciles, or at the given ``edges``; they are right-closed, and the outer ones open.
+    NULLs are dropped, and the PSI is NULL when that leaves a side empty.  With fewer than 3 different edges the raw
+    values are compared as categories instead."""
+    known = counts.where("value is not null")
+    if edges is None:
+        deciles = F.percentile("value", F.array(*map(F.lit, DECILES)), F.col("_bn"))
+        edges = known.where("_bn > 0").groupBy(*keys).agg(F.array_sort(F.array_distinct(deciles)).alias("edges"))
+    edges = counts.select(*keys).distinct().join(edges, keys, "left")
+    enough = edges.where(F.size("edges") >= 3)
+    inner = F.slice("edges", 2, F.size("edges") - 2)
+    binned = known.join(enough, keys).select(*keys, (1 + F.size(F.filter(inner, lambda e: e < F.col("value")))).alias("bin"), "_bn", "_cn")
+    every = enough.select(*keys, F.explode(F.sequence(F.lit(1), F.size("edges") - 1)).alias("bin"),
+                          F.lit(0).cast("long").alias("_bn"), F.lit(0).cast("long").alias("_cn"))
+    by_bin = psi_from_counts(_added(binned.unionByName(every), [*keys, "bin"]), keys)
+    few = edges.where(F.coalesce(F.size("edges"), F.lit(0)) < 3).select(*keys)
+    psi = by_bin.unionByName(psi_from_counts(counts.join(few, keys, "left_semi"), keys))
+    filled = _added(known, keys).where("_bn > 0 and _cn > 0").select(*keys, F.lit(True).alias("_filled"))
+    return psi.join(filled, keys, "left").select(*keys, F.col("categories").alias("bins"), F.when(F.col("_filled"), F.col("psi")).alias("psi"))
 
 
 def numeric_psi(baseline: DataFrame, current: DataFrame, features=NUMERIC_FEATURES,
                 approx_accuracy: int | None = None) -> DataFrame:
-    """PSI with baseline-decile bins, right-closed, outer edges open; NULLs dropped, and a NULL PSI when that
-    leaves a side empty.
-
-    With fewer than 3 distinct edges the raw values are compared as categories instead."""
-    long = _sides_long(baseline, current, list(features), "double")
-    edges = quantile_edges(long.where(F.col("_side") == "b"), approx_accuracy)
-    feats = long.select("feature").distinct()
-    edges = feats.join(edges, "feature", "left")
-    inner = F.slice("edges", 2, F.greatest(F.size("edges") - 2, F.lit(1)))
-    binned = (long.where(F.col("value").isNotNull()).join(edges, "feature")
-              .where(F.size("edges") >= 3)
-              .withColumn("bin", 1 + F.size(F.filter(inner, lambda e: e < F.col("value")))))
-    counts = _side_counts(binned, ["feature", "bin"])
-    grid = edges.where(F.size("edges") >= 3).select(
-        "feature", F.explode(F.sequence(F.lit(1), F.size("edges") - 1)).alias("bin"))
-    counts = grid.join(counts, ["feature", "bin"], "left").fillna(0, ["_bn", "_cn"])
-    binned_psi = psi_from_counts(counts, ["feature"]).withColumnRenamed("categories", "bins")
-    raw_psi = psi_from_counts(_side_counts(long, ["feature", "value"]), ["feature"]).withColumnRenamed("categories", "bins")
-    few = edges.where(F.coalesce(F.size("edges"), F.lit(0)) < 3).select("feature")
-    psi = binned_psi.unionByName(raw_psi.join(few, "feature", "left_semi"))
-    filled = _side_counts(long.where(F.col("value").isNotNull()), ["feature"]).where("_bn > 0 and _cn > 0").select(
-        "feature", F.lit(True).alias("_filled"))
-    return (_for_each(baseline, "feature", list(features)).join(psi, "feature", "left").join(filled, "feature", "left")
-            .select("feature", F.coalesce("bins", F.lit(0)).alias("bins"), F.when(F.col("_filled"), F.col("psi")).alias("psi")))
+    """``binned_psi`` of two sets of rows; with ``approx_accuracy`` the deciles come from a sketch."""
+    features, edges = list(features), None
+    if approx_accuracy:
+        items = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])
+        sketch = F.percentile_approx("value", F.array(*map(F.lit, DECILES)), approx_accuracy)
+        edges = (baseline.select(F.inline(items)).where("value is not null").groupBy("feature")
+                 .agg(F.array_sort(F.array_distinct(sketch)).alias("edges")))
+    counts = both_sides(value_counts(baseline, features), value_counts(current, features), ["feature"])
+    return (_for_each(baseline, "feature", features).join(binned_psi(counts, ["feature"], edges), "feature", "left")
+            .select("feature", F.coalesce("bins", F.lit(0)).alias("bins"), "psi"))
+
+
+def feature_psi(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """PSI of every feature from counts of ``both_sides``, binned if the feature is numeric; ``keys`` hold feature."""
+    numeric = F.col("feature").isin(NUMERIC_FEATURES)
+    return binned_psi(counts.where(numeric), keys).select(*keys, "psi").unionByName(
+        psi_from_counts(counts.where(~numeric), keys).select(*keys, "psi"))
 
 
 def drift_report(baseline: DataFrame, current: DataFrame, features=MODEL_FEATURES) -> DataFrame:
-    """Per model feature: PSI, missing shares and status; overall status from the largest PSI."""
-    nums = [f for f in features if f in NUMERIC_FEATURES]
-    cats = [f for f in features if f not in NUMERIC_FEATURES]
-    parts = []
-    if nums:
-        parts.append(numeric_psi(baseline, current, nums).select("feature", "psi"))
-    if cats:
-        parts.append(categorical_psi(baseline, current, cats).select("feature", "psi"))
-    psi = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-    def missing(df, name):
-        items = [F.struct(F.lit(f).alias("feature"), F.col(f).isNull().alias("_null")) for f in features]
-        return (df.select(F.explode(F.array(*items)).alias("_m")).select("_m.*").groupBy("feature")
-                .agg(F.round(F.avg(F.col("_null").cast("double")), 6).alias(name)))
-    j = (psi.join(missing(baseline, "baseline_missing"), "feature", "left")
-         .join(missing(current, "current_missing"), "feature", "left"))
+    """Per model feature: PSI, missing shares and status; overall status from the largest PSI.
+
+    Each side is read once, for its value counts."""
+    features = list(features)
+    counts = cut_lineage(both_sides(value_counts(baseline, features), value_counts(current, features), ["feature"]))
+    share = lambda n: F.round(F.sum(F.when(F.col("value").isNull(), F.col(n)).otherwise(0)) / F.nullif(F.sum(n), F.lit(0)), 6)
+    missing = counts.groupBy("feature").agg(share("_bn").alias("baseline_missing"), share("_cn").alias("current_missing"))
+    j = (_for_each(baseline, "feature", features).join(feature_psi(counts, ["feature"]), "feature", "left")
+         .join(missing, "feature", "left"))
     j = j.select("feature", F.round("psi", 6).alias("psi_r"), psi_status(F.col("psi")).alias("status"),
                  "baseline_missing", "current_missing")
     mx = F.max("psi_r").over(Window.partitionBy(F.lit(1)))
@@ -145,6 +154,18 @@ def drift_report(baseline: DataFrame, current: DataFrame, features=MODEL_FEATURE
                     mx.alias("max_psi"), psi_status(mx).alias("overall_status"))
 
 
+def live_drift(baseline: DataFrame, current: DataFrame, period: str) -> DataFrame:
+    """Per period of ``current`` and feature: its rows, PSI against ``baseline`` and status.
+
+    Both sides are ``value_counts``, ``current`` by period, so a new period needs only its own rows."""
+    periods = [r[0] for r in current.select(period).distinct().collect()]  # months, so there are few
+    each = F.array(*map(F.lit, periods)).cast(ArrayType(current.schema[period].dataType))
+    counts = both_sides(baseline.withColumn(period, F.explode(each)), current, [period, "feature"])
+    rows = current.groupBy(period, "feature").agg(F.sum("n").alias("profiles"))
+    return rows.join(feature_psi(counts, [period, "feature"]), [period, "feature"], "left").select(
+        period, "feature", "profiles", "psi", psi_status(F.col("psi")).alias("status"))
+
+
 def performance_decay(baseline: DataFrame, current: DataFrame, model_col: str = "model_version",
                       metrics=DECAY_METRICS, models: tuple[str, ...] = ()) -> DataFrame:
     """Per metric: decay from a baseline metrics row to a current one, and the worst status.

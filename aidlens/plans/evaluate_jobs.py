@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidlens.operators import evaluate as E
 from aidlens.operators import monitor as M
-from aidlens.plans.cohort_jobs import staging
-from aidlens.session import cut_lineage
+from aidlens.operators import requests as R
+from aidlens.plans.cohort_jobs import analytic, staging
+from aidlens.session import cut_lineage, work_dir
 from aidlens.sources import tables as T
 
 G = ["model_version", "anio"]
@@ -102,6 +105,19 @@ def drift_report(spark: SparkSession, data_dir: str, b: int = DEV_YEAR, c: int =
                     "baseline_missing", "current_missing", "status", "max_psi", "overall_status")
 
 
+def live_profile_drift(spark: SparkSession, data_dir: str, b: int = DEV_YEAR) -> DataFrame:
+    """Whether each month's accepted profiles resemble the applicants of the model's training year.
+
+    The months' value counts are written by month; a later run could add a month without reading the others."""
+    requests = R.validate_score_requests(T.score_requests(spark, data_dir)).where("accepted and path = '/predict'")
+    month = F.trunc("received_at", "month").alias("month")
+    path = work_dir(spark, f"profile-counts-{uuid.uuid4().hex}")
+    counts = M.value_counts(requests.select(month, *M.MODEL_FEATURES), M.MODEL_FEATURES, ["month"])
+    counts.write.partitionBy("month").parquet(path)
+    applicants = analytic(spark, data_dir).where(F.col("anio_proceso") == b)
+    return M.live_drift(M.value_counts(applicants, M.MODEL_FEATURES), spark.read.schema(counts.schema).parquet(path), "month")
+
+
 def performance_decay_report(spark: SparkSession, data_dir: str, model_version: str = FROZEN_MODEL,
                              b: int = DEV_YEAR, c: int = HOLDOUT_YEAR) -> DataFrame:
     h = temporal_holdout_eval(spark, data_dir, model_version)
@@ -128,16 +144,16 @@ def model_policy_decision(spark: SparkSession, data_dir: str, model_version: str
 def year_over_year_monitoring(spark: SparkSession, data_dir: str, model_version: str = FROZEN_MODEL,
                               b: int = DEV_YEAR, c: int = HOLDOUT_YEAR) -> DataFrame:
     from aidlens.plans.monitoring_job import load_summary, write_reports
-    from aidlens.session import work_dir
-    import uuid
     out = work_dir(spark, f"monitoring-{uuid.uuid4().hex}")
     return load_summary(spark, write_reports(spark, data_dir, out, model_version, b, c))
 
 
 def monitoring_artifact_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regenerate the monitoring summary, store it, and reconcile a fresh run with it."""
-    from aidlens.plans.monitoring_job import store_and_reconcile
-    return store_and_reconcile(spark, data_dir)
+    """Regenerate the monitoring summary, store it, and stop if a fresh run differs from it."""
+    from aidlens.plans.monitoring_job import assert_reconciled, store_and_reconcile
+    differing = store_and_reconcile(spark, data_dir)
+    assert_reconciled(differing)
+    return differing
 
 
 def score_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:

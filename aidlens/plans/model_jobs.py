@@ -6,7 +6,7 @@ import hashlib
 import json
 import uuid
 
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +34,20 @@ def _key(spark, data_dir, *extra):
     return (spark.sparkContext.applicationId, data_dir.rstrip("/"), input_signature(spark, data_dir), *extra)
 
 
+def development_year(year: int) -> int:
+    """``year``, unless it is held out for the final test: nothing may be learned from it."""
+    if year >= SCORE_YEAR:
+        raise ValueError(f"{year} is held out for the final test")
+    return year
+
+
 def year_rows(spark: SparkSession, data_dir: str, year: int = TRAIN_YEAR) -> DataFrame:
     return analytic(spark, data_dir).where(F.col("anio_proceso") == year).select(*SPLIT_COLUMNS)
 
 
 def split(spark: SparkSession, data_dir: str, year: int = TRAIN_YEAR) -> DataFrame:
     """The stratified split of a year, written once so that every variant reads the same rows."""
-    k = _key(spark, data_dir, year)
+    k = _key(spark, data_dir, development_year(year))
     if k not in _SPLITS:
         path = work_dir(spark, f"split-{uuid.uuid4().hex}")
         FT.stratified_split(year_rows(spark, data_dir, year)).write.mode("overwrite").parquet(path)
@@ -70,8 +77,17 @@ def standard_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.scaling_fit(year_rows(spark, data_dir))
 
 
+def missing_features(columns: list[str]) -> F.Column:
+    """Names of the NULL ones among ``columns``; empty if there are none."""
+    return F.concat_ws(",", *[F.when(F.col(c).isNull(), c) for c in columns])
+
+
 def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.build_feature_matrix(analytic(spark, data_dir), TRAIN_YEAR, TRAIN_YEAR)
+    """Feature vectors of the development year.  Rows with a NULL number are written apart with its name."""
+    rows = analytic(spark, data_dir)
+    apart = year_rows(spark, data_dir).withColumn("reason", missing_features(FT.NUMERIC + FT.ORDINAL)).where("reason <> ''")
+    apart.write.parquet(work_dir(spark, f"incomplete-{uuid.uuid4().hex}"))
+    return FT.build_feature_matrix(rows, TRAIN_YEAR, TRAIN_YEAR)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +152,8 @@ def train_baseline_grid(spark: SparkSession, data_dir: str, save: bool = True) -
     k = _key(spark, data_dir)
     if k in _GRIDS:
         return spark.read.parquet(_GRIDS[k])
-    train, valid = _train_valid(spark, data_dir)
+    # All variants, trivial ones too, are measured on the rows that every model can score.
+    train, valid = (FT.complete_rows(rows, FT.NUMERIC + FT.ORDINAL) for rows in _train_valid(spark, data_dir))
     out_dir = work_dir(spark, f"grid-{uuid.uuid4().hex}")
     rows = []
     schema = ("model string, group_cod_depe boolean, include_etnia boolean, roc_auc double, average_precision double, "
@@ -214,7 +231,7 @@ def load_frozen_model(spark: SparkSession, path: str) -> dict | None:
         return None
     manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{path}/manifest").first().asDict()
     design = spark.read.json(f"{path}/design").first()["design"]
-    return {"path": path, "model": RandomForestClassificationModel.load(f"{path}/model"),
+    return {"path": path, "model": PipelineModel.load(f"{path}/model"),
             "design": MD.Design.from_json(design), "manifest": manifest}
 
 
@@ -225,13 +242,13 @@ def frozen_model(spark: SparkSession, data_dir: str, year: int = TRAIN_YEAR) ->
     k = _key(spark, data_dir, year)
     if k not in _FROZEN:
         name = hashlib.sha256(repr((k[1:], FROZEN_TREES, MD.FROZEN_THRESHOLD, MD.SEED)).encode()).hexdigest()[:32]
-        path = work_dir(spark, f"frozen-{name}")
+        path = work_dir(spark, f"frozen-pipeline-{name}")
         _FROZEN[k] = load_frozen_model(spark, path) or fit_frozen_model(spark, data_dir, path, year)
     return _FROZEN[k]
 
 
 def fit_frozen_model(spark: SparkSession, data_dir: str, path: str, year: int = TRAIN_YEAR) -> dict | None:
-    """Validate, refit on the whole year and save the forest with its design and manifest in ``path``."""
+    """Validate, refit on the whole year and save the forest with its preprocessing and manifest in ``path``."""
     train, valid = _train_valid(spark, data_dir, year)
     if not trainable(train):
         return None
@@ -240,9 +257,7 @@ def fit_frozen_model(spark: SparkSession, data_dir: str, path: str, year: int =
     val = E.threshold_metrics(s, ["_g"], MD.FROZEN_THRESHOLD).join(E.roc_auc(s, ["_g"]), "_g").collect()[0]
     rows = year_rows(spark, data_dir, year)
     rows = rows.select(*[c for c in rows.columns if c != "etnia"])
-    design = MD.fit_design(rows)
-    xt = FT.with_weights(MD.featurize(rows, design, keep=(FT.LABEL,)), FT.class_weights(rows), col="_w")
-    model = MD.estimator("random_forest", 0, MD.max_bins(rows), FROZEN_TREES, "_w").fit(MD.fixed_layout(xt, xt.count()))
+    design, model = MD.forest_pipeline(rows, FROZEN_TREES)
     fp = dataset_fingerprint({"applications": T.applications(spark, data_dir).where(F.col("anio") == year),
                               "awards": T.awards(spark, data_dir).where(F.col("anio") == year)})
     fps = {r["table_name"]: r["fingerprint"] for r in fp.collect()}
@@ -278,8 +293,8 @@ def freeze_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_table(df: DataFrame, frozen: dict, keep: list[str]) -> DataFrame:
     """Probability, percent and class at the frozen threshold for rows with six features."""
-    x = MD.featurize(df.select(*keep, *MODEL_FEATURES), frozen["design"], keep=keep)
-    p = frozen["model"].transform(x).select(*keep, MD.vector_to_array(F.col("probability"))[1].alias("probability"))
+    scored = frozen["model"].transform(df.select(*keep, *MODEL_FEATURES))
+    p = scored.select(*keep, MD.probability_of_one(scored).alias("probability"))
     return p.select(*keep, F.lit(frozen["manifest"]["model_version"]).alias("model_version"), "probability",
                     F.round(100.0 * F.col("probability"), 2).alias("probability_pct"),
                     (F.col("probability") >= F.lit(MD.FROZEN_THRESHOLD)).cast("int").alias("predicted"))
@@ -306,9 +321,8 @@ def score_applicants_batch(spark: SparkSession, data_dir: str, year: int = SCORE
 def unscorable_applicants(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Staging rows set aside from scoring, with the names of their NULL features; of one year or all."""
     rows = staging(spark, data_dir)
-    missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), c) for c in MODEL_FEATURES])
     return (rows if year is None else rows.where(F.col("anio") == year)).select(
-        "anio", "mrun", missing.alias("reason")).where("reason <> ''")
+        "anio", "mrun", missing_features(MODEL_FEATURES).alias("reason")).where("reason <> ''")
 
 
 HOLDOUT_SCHEMA = ("model_version string, anio int, threshold double, n long, excluded long, positives long, tp long, "
@@ -343,8 +357,6 @@ def frozen_model_holdout_test(spark: SparkSession, data_dir: str, year: int = SC
 
 def prepare_training_matrix(spark: SparkSession, data_dir: str, year: int = TRAIN_YEAR) -> DataFrame:
     """Split and encode a development year, and save what was learned for encoding later years alike."""
-    if year >= SCORE_YEAR:
-        raise ValueError(f"{year} is held out for the final test")
     rows, fitted = FT.training_matrix(split(spark, data_dir, year))
     spark.createDataFrame([(json.dumps(fitted),)], "preprocessing string").coalesce(1).write.json(
         work_dir(spark, f"preprocessing-{uuid.uuid4().hex}"))

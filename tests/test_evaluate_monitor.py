@@ -134,3 +134,20 @@ def test_empty_and_null_years_are_reported(spark):
     metrics = spark.createDataFrame([], "model_version string, " + ", ".join(f"{m} double" for m in M.DECAY_METRICS))
     rows = M.performance_decay(metrics, metrics, models=("m",)).collect()
     assert len(rows) == len(M.DECAY_METRICS) and {r.overall_status for r in rows} == {"high_degradation"}
+
+
+def test_live_drift_equals_each_month_by_itself(spark):
+    row = lambda i, month: (month, *[None if i % 11 == 0 else float(300 + i % (40 if month == "b" else 90)) if f == "nem" else float(i % 5 if month == "b" else i % 3)
+                                     for f in M.MODEL_FEATURES])
+    schema = "month string, " + ", ".join(f"{f} double" for f in M.MODEL_FEATURES)
+    base, months = [row(i, "b") for i in range(400)], [row(i, m) for m, n in (("1", 150), ("2", 37)) for i in range(n)]
+    baseline, current = spark.createDataFrame(base, schema), spark.createDataFrame(months, schema)
+    found = {(r.month, r.feature): r for r in M.live_drift(
+        M.value_counts(baseline, M.MODEL_FEATURES), M.value_counts(current, M.MODEL_FEATURES, ["month"]), "month").collect()}
+    assert len(found) == 12 and found["2", "edad"].profiles == 37
+    for month in ("1", "2"):
+        for r in M.drift_report(baseline, current.where(F.col("month") == month)).collect():
+            assert round(found[month, r.feature].psi, 6) == r.psi and found[month, r.feature].status == r.status
+    nothing = M.value_counts(baseline.limit(0), M.MODEL_FEATURES)
+    assert {(r.psi, r.status) for r in M.live_drift(nothing, M.value_counts(current, M.MODEL_FEATURES, ["month"]), "month").collect()} == {(None, "high_drift")}
+    assert M.live_drift(nothing, M.value_counts(current.limit(0), M.MODEL_FEATURES, ["month"]), "month").count() == 0
