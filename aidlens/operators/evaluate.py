@@ -41,6 +41,29 @@ def scored_rows(batch_scores: DataFrame, staging: DataFrame, resolved_only: bool
     return latest_scores(batch_scores).join(lab, ["anio", "mrun"])
 
 
+def version_switch(scores: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """For each year and pair of model versions: how many applicants would get another answer from the new one.
+
+    ``scores`` hold one probability for each (model_version, anio, mrun); values outside 0 to 1 are left out.  Each
+    applicant's scores are brought together first, so versions aren't joined with one another."""
+    valid = scores.where(F.col(PROB).between(0, 1) & ~F.isnan(PROB))
+    versions = valid.groupBy("anio").agg(F.sort_array(F.collect_set("model_version")).alias("_v"))  # one row for each year
+    pairs = versions.select("anio", F.explode("_v").alias("old_version"), "_v").select(
+        "anio", "old_version", F.explode("_v").alias("new_version")).where("old_version < new_version")
+    people = valid.groupBy("anio", "mrun").agg(F.map_from_entries(F.collect_list(F.struct("model_version", PROB))).alias("_p"))
+    j = (people.join(labels.select("anio", "mrun", LABEL), ["anio", "mrun"], "left").join(F.broadcast(pairs), "anio")
+         .withColumns({"_old": F.col("_p")[F.col("old_version")], "_new": F.col("_p")[F.col("new_version")]}))
+    old, new, label = F.col("_old"), F.col("_new"), F.col(LABEL)
+    both, was, now = old.isNotNull() & new.isNotNull(), old >= threshold, new >= threshold
+    right = lambda answer: answer.cast("int") == label
+    return j.groupBy("anio", "old_version", "new_version").agg(
+        count_if(both).alias("scored_both"), count_if(old.isNotNull() & new.isNull()).alias("only_old"),
+        count_if(new.isNotNull() & old.isNull()).alias("only_new"), count_if(~was & now).alias("gained"), count_if(was & ~now).alias("lost"),
+        F.avg(new - old).alias("mean_change"), F.avg(F.abs(new - old)).alias("mean_abs_change"),
+        count_if(both & label.isNotNull()).alias("labelled"),
+        count_if(~right(was) & right(now)).alias("corrected"), count_if(right(was) & ~right(now)).alias("spoiled"))
+
+
 def metric_columns(tp="tp", fp="fp", tn="tn", fn="fn") -> dict[str, F.Column]:
     tp, fp, tn, fn = (F.col(c).cast("double") for c in (tp, fp, tn, fn))
     recall = F.when(tp + fn > 0, tp / (tp + fn)).otherwise(0.0)

@@ -105,6 +105,11 @@ def drift_report(spark: SparkSession, data_dir: str, b: int = DEV_YEAR, c: int =
                     "baseline_missing", "current_missing", "status", "max_psi", "overall_status")
 
 
+def model_version_switch(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = staging(spark, data_dir).select("anio", "mrun", F.col("obtuvo_beneficio_raw").alias(E.LABEL))
+    return E.version_switch(E.latest_scores(T.batch_scores(spark, data_dir)), labels, E.DEFAULT_THRESHOLD)
+
+
 def live_profile_drift(spark: SparkSession, data_dir: str, b: int = DEV_YEAR) -> DataFrame:
     """Whether each month's accepted profiles resemble the applicants of the model's training year.
 
