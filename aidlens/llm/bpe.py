@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aidlens.llm.common import column_names
 from aidlens.llm.hashing import chunks
 
 CACHED_WORDS = 1_000_000  # encodings that a Python worker holds; more are computed again
@@ -193,6 +194,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, text: str = "text",
     added = [ids] + [decoded] * bool(decoded)
     kept = [f for f in docs.schema.fields if f.name.lower() not in {a.lower() for a in added}]
     names = [f.name for f in kept]
+    (body,) = column_names(docs, "body")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _encoder:
@@ -200,9 +202,9 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, text: str = "text",
             _encoder[key] = WordEncoder(definition.value)
         encoder = _encoder[key]
         for batch in batches:
-            for start, stop in chunks(batch.column("_text")):
+            for start, stop in chunks(batch.column(body)):
                 rows = batch.slice(start, stop - start)
-                found = encoder.encode([t or "" for t in rows.column("_text").to_pylist()])
+                found = encoder.encode([t or "" for t in rows.column(body).to_pylist()])
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 columns = [pa.ListArray.from_arrays(ends, np.concatenate(found))]
                 if decoded:
@@ -211,4 +213,4 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, text: str = "text",
 
     schema = T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType()))]
                           + [T.StructField(decoded, T.StringType())] * bool(decoded))
-    return docs.select(*names, F.col(text).alias("_text")).mapInArrow(run, schema)
+    return docs.select(*names, F.col(text).alias(body)).mapInArrow(run, schema)

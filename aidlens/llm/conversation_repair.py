@@ -19,7 +19,6 @@ text.  Turns without a conversation id are left out.  Conversations of which not
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
+from aidlens.functions.digests import group_digests
 from aidlens.llm.common import SPACE_CHARS, written
 
 KEEP, REROLE, DELETE, INSERT, TRUNCATED = 0, 1, 2, 5, 5
@@ -214,27 +214,6 @@ def repair(turns: DataFrame, conversation: str = "conv_id") -> tuple[DataFrame,
 
 
 def conversation_digests(turns: DataFrame, conversation: str = "conv_id") -> DataFrame:
-    """SHA-256 of each conversation's ``role:text`` lines in order of ``place``, to tell whether two versions are equal.
-
-    The lines are hashed as they stream by, so a conversation of any length takes no memory."""
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, running = None, None
-        for batch in batches:
-            ids, hashes = [], []
-            for name, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if running is not None and name == current:
-                    running.update(b"\n")
-                else:
-                    if running is not None:
-                        ids.append(current)
-                        hashes.append(running.hexdigest())
-                    current, running = name, hashlib.sha256()
-                running.update(line.encode())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, batch.schema.field(0).type), pa.array(hashes, pa.string())], names)
-        if running is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([current], batch.schema.field(0).type), pa.array([running.hexdigest()])], names)
-
-    names = [conversation, "sha256"]
-    lines = (turns.repartition(conversation).sortWithinPartitions(conversation, "place")
-             .select(conversation, F.concat_ws(":", "role", "text").alias("line")))
-    return lines.mapInArrow(digest, lines.select(conversation).schema.add("sha256", "string"))
+    """SHA-256 of each conversation's ``role:text`` lines in order of ``place``, to tell whether two versions are equal."""
+    lines = turns.select(conversation, "place", F.concat_ws(":", "role", "text").alias("line"))
+    return group_digests(lines, conversation, "place", "line").drop("rows")

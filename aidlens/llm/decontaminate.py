@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.functions.plan import bounded_broadcast
-from aidlens.llm.common import written
+from aidlens.llm.common import column_names, written
 
 SHINGLE = 5
 CONTAINED = 0.8
@@ -65,5 +65,6 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", t
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that contain no item."""
-    hit = written(contained_items(docs, items).select(F.col("doc_id").alias("_hit")).distinct(), "contaminated")
-    return docs.join(bounded_broadcast(hit), F.col("doc_id") == F.col("_hit"), "left_anti")
+    (name,) = column_names(docs, "hit")
+    hit = written(contained_items(docs, items).select(F.col("doc_id").alias(name)).distinct(), "contaminated")
+    return docs.join(bounded_broadcast(hit), F.col("doc_id") == F.col(name), "left_anti")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.functions.plan import bounded_broadcast
-from aidlens.llm.common import written
+from aidlens.llm.common import column_names, written
 from aidlens.llm.hashing import chunks, mix, word_hashes
 
 PAIR_WEIGHT = 0.7  # of the pair's own probability against that of the word alone
@@ -126,9 +126,11 @@ def score_documents(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id",
     """``doc_id``, ``n_tokens``, mean ``target_loss`` and ``background_loss`` per token, and their ``difference``.
 
     ``target`` has the ids of the target documents; the lower the difference, the closer a document is to them."""
-    ids = bounded_broadcast(target.select(F.col(doc_id).alias("_target")).distinct())
-    marked = docs.join(ids, F.col(doc_id) == F.col("_target"), "left").select(
-        F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col("_target").isNotNull().alias("target"))
+    docs = docs.select(doc_id, text)
+    (wanted,) = column_names(docs, "wanted")
+    ids = bounded_broadcast(target.select(F.col(doc_id).alias(wanted)).distinct())
+    marked = docs.join(ids, F.col(doc_id) == F.col(wanted), "left").select(
+        F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(wanted).isNotNull().alias("target"))
     blocks = written(marked.mapInArrow(_to_blocks, "block long, size long, docs binary"), "blocks")
     counts = written(key_counts(blocks), "key-counts")
     sums = counts.agg(F.sum("words"), F.sum("tokens"), F.sum("target_tokens")).first()

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.functions.plan import bounded_broadcast
-from aidlens.llm.common import written
+from aidlens.llm.common import column_names, written
 from aidlens.llm.hashing import chunks, mix, word_hashes
 
 LONG_LINE = 10  # words
@@ -105,10 +105,11 @@ def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
 def delete_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without repeated runs; a document of which no word is left is dropped."""
-    runs = written(repeated_runs(docs, doc_id, text).groupBy(F.col("id").alias("_id"))
-                   .agg(F.collect_set(F.struct("first_line", "last_line")).alias("_runs")), "line-runs")
-    joined = docs.join(bounded_broadcast(runs), F.col(doc_id).cast("long") == F.col("_id"), "left")
+    key, cut = column_names(docs, "key", "cut")
+    runs = written(repeated_runs(docs, doc_id, text).groupBy(F.col("id").alias(key))
+                   .agg(F.collect_set(F.struct("first_line", "last_line")).alias(cut)), "line-runs")
+    joined = docs.join(bounded_broadcast(runs), F.col(doc_id).cast("long") == F.col(key), "left")
     left = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.exists(
-        "_runs", lambda r: (r["first_line"] <= i) & (r["last_line"] >= i))), "\n")
-    return (joined.withColumn(text, F.when(F.col("_runs").isNull(), F.col(text)).otherwise(left))
-            .where(F.col("_runs").isNull() | F.col(text).rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns))
+        cut, lambda r: (r["first_line"] <= i) & (r["last_line"] >= i))), "\n")
+    return (joined.withColumn(text, F.when(F.col(cut).isNull(), F.col(text)).otherwise(left))
+            .where(F.col(cut).isNull() | F.col(text).rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns))

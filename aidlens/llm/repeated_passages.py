@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from aidlens.llm.common import written
+from aidlens.llm.common import column_names, written
 from aidlens.llm.hashing import chunks, mix, word_hashes, word_spans
 
 MIN_WORDS = 20
@@ -97,11 +97,12 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 def remove_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the given passages; the texts around them are left as they are."""
-    spans = passages.groupBy(F.col("id").alias("_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cut"))
-    joined = docs.join(spans, F.col(doc_id).cast("long") == F.col("_id"), "left")
-    kept = F.transform("_cut", lambda c, i: F.substring(
-        text, F.when(i > 0, F.get("_cut", i - 1)["end"]).otherwise(0) + 1,
-        c["start"] - F.when(i > 0, F.get("_cut", i - 1)["end"]).otherwise(0)))
-    rest = F.substring(text, F.element_at("_cut", -1)["end"] + 1, F.length(text))
-    return joined.withColumn(text, F.when(F.col("_cut").isNull(), F.col(text)).otherwise(
+    key, cut = column_names(docs, "key", "cut")
+    spans = passages.groupBy(F.col("id").alias(key)).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(cut))
+    joined = docs.join(spans, F.col(doc_id).cast("long") == F.col(key), "left")
+    kept = F.transform(cut, lambda c, i: F.substring(
+        text, F.when(i > 0, F.get(cut, i - 1)["end"]).otherwise(0) + 1,
+        c["start"] - F.when(i > 0, F.get(cut, i - 1)["end"]).otherwise(0)))
+    rest = F.substring(text, F.element_at(cut, -1)["end"] + 1, F.length(text))
+    return joined.withColumn(text, F.when(F.col(cut).isNull(), F.col(text)).otherwise(
         F.concat(F.array_join(kept, ""), rest))).select(*docs.columns)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidlens.llm.common import written
+from aidlens.llm.common import column_names, written
 from aidlens.llm.hashing import chunks, span_hashes, word_spans
 
 # Letters that a digit or sign may stand for.
@@ -220,15 +220,16 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, keep: list[str], text:
     line = calibrated(labelled, letters, tuple(halves)) if telling.prior else None
     model = docs.sparkSession.sparkContext.broadcast((letters, telling, line))
     schema = docs.select(*keep).schema.add("score", "double")
+    (body,) = column_names(docs, "body")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, telling, line = model.value
         decoder = Decoder(letters)
         for batch in batches:
-            for start, stop in chunks(batch.column("_text")):
+            for start, stop in chunks(batch.column(body)):
                 rows = batch.slice(start, stop - start)
-                found = telling.strongest([decoder.restored(t or "") for t in rows.column("_text").to_pylist()])
+                found = telling.strongest([decoder.restored(t or "") for t in rows.column(body).to_pylist()])
                 value = 1 / (1 + np.exp(-line[0] * log_odds(found) - line[1])) if line else np.zeros(len(found))
                 yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in keep], pa.array(value)], [*keep, "score"])
 
-    return docs.select(*keep, F.col(text).alias("_text")).mapInArrow(score, schema)
+    return docs.select(*keep, F.col(text).alias(body)).mapInArrow(score, schema)
