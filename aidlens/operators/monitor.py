@@ -160,7 +160,7 @@ def live_drift(baseline: DataFrame, current: DataFrame, period: str) -> DataFram
     Both sides are ``value_counts``, ``current`` by period, so a new period needs only its own rows."""
     periods = [r[0] for r in current.select(period).distinct().collect()]  # months, so there are few
     each = F.array(*map(F.lit, periods)).cast(ArrayType(current.schema[period].dataType))
-    counts = both_sides(baseline.withColumn(period, F.explode(each)), current, [period, "feature"])
+    counts = cut_lineage(both_sides(baseline.withColumn(period, F.explode(each)), current, [period, "feature"]))
     rows = current.groupBy(period, "feature").agg(F.sum("n").alias("profiles"))
     return rows.join(feature_psi(counts, [period, "feature"]), [period, "feature"], "left").select(
         period, "feature", "profiles", "psi", psi_status(F.col("psi")).alias("status"))

@@ -46,9 +46,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int, *partition_by: str) ->
 
 def written_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows that a stream has written to ``path``; none if there was no input yet."""
-    if not child_names(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    none = spark.createDataFrame([], schema)
+    return spark.read.schema(none.schema).parquet(path).select(none.columns) if child_names(spark, path) else none
 
 
 def latest_event(spark: SparkSession, path: str, before: int) -> int | None:

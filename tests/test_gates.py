@@ -7,15 +7,17 @@ from aidlens.operators import requests as R
 from aidlens.plans import evaluate_jobs, monitoring_job, quality_jobs, request_jobs
 
 
-def test_the_quality_report_is_written_before_an_alarm_stops_the_run(spark, tmp_path):
+def test_the_quality_report_is_written_before_an_alarm_stops_the_run(spark, small_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(quality_jobs, "work_dir", lambda *_: f"{tmp_path}/{len(list(tmp_path.iterdir()))}")
     schema = "anio int, metric string, value double, alarm boolean"
     fine = [(2023, "rows_fuas", 5.0, False), (2024, "key_in_analytic", 0.0, False)]
-    assert sorted(map(tuple, quality_jobs.checked_report(spark.createDataFrame(fine, schema), f"{tmp_path}/fine").select(
-        "anio", "metric", "value", "alarm").collect())) == fine
-    bad = spark.createDataFrame([*fine, (2024, "domain_violations", 3.0, True)], schema)
+    monkeypatch.setattr(quality_jobs.quality, "data_quality_report", lambda *_: spark.createDataFrame(fine, schema))
+    assert sorted(map(tuple, quality_jobs.quality_gate(spark, small_dir).select("anio", "metric", "value", "alarm").collect())) == fine
+    bad = [*fine, (2024, "domain_violations", 3.0, True)]
+    monkeypatch.setattr(quality_jobs.quality, "data_quality_report", lambda *_: spark.createDataFrame(bad, schema))
     with pytest.raises(RuntimeError, match="2024:domain_violations"):
-        quality_jobs.checked_report(bad, f"{tmp_path}/bad")
-    assert spark.read.json(f"{tmp_path}/bad").count() == 3
+        quality_jobs.quality_gate(spark, small_dir)
+    assert spark.read.json(f"{tmp_path}/1").count() == quality_jobs.data_quality_report(spark, small_dir).count() == 3
 
 
 def test_a_differing_monitoring_report_stops_the_run(spark, small_dir, monkeypatch):
