@@ -103,16 +103,14 @@ def box_statistics(analytic: DataFrame, cols=NUMERIC) -> DataFrame:
     q = (q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
          .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
     j = vc.join(q, keys)
+    # Whiskers end at the outermost values within the fences, so whatever lies beyond them lies beyond the fences.
+    beyond = (F.col("value") < F.col("_lo")) | (F.col("value") > F.col("_hi"))
     g = j.groupBy(*keys, "q1", "median", "q3").agg(
         F.sum("_f").cast("long").alias("n"),
         F.min(F.when(F.col("value") >= F.col("_lo"), F.col("value"))).alias("whisker_low"),
         F.max(F.when(F.col("value") <= F.col("_hi"), F.col("value"))).alias("whisker_high"),
-        F.collect_list(F.struct("value", "_f")).alias("_vals"))
-    fl = F.aggregate(F.col("_vals"), F.lit(0).cast("long"),
-                     lambda acc, x: acc + F.when((x["value"] < F.col("whisker_low")) | (x["value"] > F.col("whisker_high")),
-                                                 x["_f"]).otherwise(F.lit(0).cast("long")))
-    return g.select(*keys, "n", *[F.round(c, 4).alias(c) for c in ("q1", "median", "q3", "whisker_low", "whisker_high")],
-                    fl.alias("fliers"))
+        F.sum(F.when(beyond, F.col("_f")).otherwise(0)).cast("long").alias("fliers"))
+    return g.select(*keys, "n", *[F.round(c, 4).alias(c) for c in ("q1", "median", "q3", "whisker_low", "whisker_high")], "fliers")
 
 
 def category_rates(analytic: DataFrame, cols=CATEGORICAL) -> DataFrame:

@@ -5,7 +5,11 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +29,7 @@ SCORE_YEAR = 2025
 SPLIT_COLUMNS = ["nem", "quintil_se4", "cod_depe", "edad", "genero", "nacionalidad", "etnia", "obtuvo_beneficio",
                  "anio_proceso"]
 FROZEN_TREES, GRID_TREES = 160, 50
+FITS_AT_ONCE = 4
 MODEL_FEATURES = ["nem", "quintil_se4", "cod_depe", "edad", "genero", "nacionalidad"]
 _SPLITS: dict = {}
 _FROZEN: dict = {}
@@ -34,6 +39,12 @@ def _key(spark, data_dir, *extra):
     return (spark.sparkContext.applicationId, data_dir.rstrip("/"), input_signature(spark, data_dir), *extra)
 
 
+def side_by_side(work: Callable, items: Iterable) -> list:
+    """``work`` on each item, several at once, since the many small steps of one fit leave a cluster half idle."""
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        return list(pool.map(inheritable_thread_target(work), items))
+
+
 def development_year(year: int) -> int:
     """``year``, unless it is held out for the final test: nothing may be learned from it."""
     if year >= SCORE_YEAR:
@@ -155,21 +166,21 @@ def train_baseline_grid(spark: SparkSession, data_dir: str, save: bool = True) -
     # All variants, trivial ones too, are measured on the rows that every model can score.
     train, valid = (FT.complete_rows(rows, FT.NUMERIC + FT.ORDINAL) for rows in _train_valid(spark, data_dir))
     out_dir = work_dir(spark, f"grid-{uuid.uuid4().hex}")
-    rows = []
     schema = ("model string, group_cod_depe boolean, include_etnia boolean, roc_auc double, average_precision double, "
               "balanced_accuracy double, recall double, precision double, f1 double, fnr double, accuracy double, "
               "fit_seconds double")
     if not trainable(train):
         return spark.createDataFrame([], schema)
-    for kind in GRID_MODELS:
-        for grp in (False, True):
-            for eth in (False, True):
-                model, design, scored, secs = MD.fit_and_score(kind, train, valid, eth, grp, n_trees=GRID_TREES)
-                if save:
-                    model.write().overwrite().save(f"{out_dir}/{kind}-{int(grp)}{int(eth)}")
-                m = MD.metrics_row(scored)
-                rows.append((kind, grp, eth, m["roc_auc"], m["average_precision"], m["balanced_accuracy"], m["recall"],
-                             m["precision"], m["f1"], m["fnr"], m["accuracy"], float(secs)))
+
+    def variant(options: tuple[str, bool, bool]) -> tuple:
+        kind, grp, eth = options
+        model, _, scored, secs = MD.fit_and_score(kind, train, valid, eth, grp, n_trees=GRID_TREES)
+        if save:
+            model.write().overwrite().save(f"{out_dir}/{kind}-{int(grp)}{int(eth)}")
+        m = MD.metrics_row(scored)
+        return (*options, *[m[c] for c in GRID_COLUMNS[3:-1]], float(secs))
+
+    rows = side_by_side(variant, product(GRID_MODELS, (False, True), (False, True)))
     _, maj = MD.majority_scores(train, valid)
     for name, scored in (("most_frequent", maj), ("stratified", MD.stratified_scores(train, valid))):
         m = MD.metrics_row(scored)
@@ -192,7 +203,11 @@ def variant_winners_of_grid(grid: DataFrame) -> DataFrame:
 
 
 def ablation_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    grid = train_baseline_grid(spark, data_dir).where(F.col("model").isin(*GRID_MODELS))
+    return option_effects(train_baseline_grid(spark, data_dir).where(F.col("model").isin(*GRID_MODELS)))
+
+
+def option_effects(grid: DataFrame) -> DataFrame:
+    """Per model, option and metric: the mean with the option minus the mean without it."""
     out = None
     for opt in ("group_cod_depe", "include_etnia"):
         for met in ("roc_auc", "balanced_accuracy", "f1", "recall"):
@@ -205,20 +220,20 @@ def ablation_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_forest_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     train, valid = _train_valid(spark, data_dir)
-    rows = []
     tune_schema = ("group_cod_depe boolean, class_weight string, roc_auc double, threshold double, f1 double, "
                    "recall double, precision double, balanced_accuracy double, winner boolean")
     if not trainable(train):
         return spark.createDataFrame([], tune_schema)
-    for grp in (False, True):
-        for cw in ("none", "balanced"):
-            _, _, scored, _ = MD.fit_and_score("random_forest", train, valid, False, grp, FROZEN_TREES,
-                                               weighted=(cw == "balanced"))
-            s = scored.withColumn("_g", F.lit(1))
-            auc = E.roc_auc(s, ["_g"]).collect()[0]["roc_auc"]
-            best = E.select_threshold(E.threshold_sweep(s, ["_g"]), ["_g"]).collect()[0]
-            rows.append((grp, cw, auc, best["threshold"], best["f1"], best["recall"], best["precision"],
-                         best["balanced_accuracy"]))
+
+    def variant(options: tuple[bool, str]) -> tuple:
+        _, _, scored, _ = MD.fit_and_score("random_forest", train, valid, False, options[0], FROZEN_TREES,
+                                           weighted=options[1] == "balanced")
+        s = scored.withColumn("_g", F.lit(1))
+        auc = E.roc_auc(s, ["_g"]).collect()[0]["roc_auc"]
+        best = E.select_threshold(E.threshold_sweep(s, ["_g"]), ["_g"]).collect()[0]
+        return (*options, auc, *[best[c] for c in ("threshold", "f1", "recall", "precision", "balanced_accuracy")])
+
+    rows = side_by_side(variant, product((False, True), ("none", "balanced")))
     order = sorted(range(len(rows)), key=lambda i: (-(rows[i][2] or 0), -rows[i][7], -rows[i][4]))
     win = order[0]
     data = [(*r, i == win) for i, r in enumerate(rows)]
