@@ -63,8 +63,9 @@ class Transfer:
                 if symbol != "x":
                     extra = TRUNCATED * symbol.isupper()
                     edits.append(("R", REROLE + extra, AFTER_INSERT[state]))
-                    edits += [("K", KEEP + extra, AFTER_KEEP[symbol.lower()][state])
-                              for _ in "k" if state in AFTER_KEEP.get(symbol.lower(), ())]
+                    kept = AFTER_KEEP.get(symbol.lower(), {}).get(state)
+                    if kept is not None:
+                        edits.append(("K", KEEP + extra, kept))
                 for letter, price, end in edits:
                     found = (price + INSERT * inserts, "I" * inserts + letter)
                     if found < (cost[start][end], way[start][end]):
@@ -199,17 +200,18 @@ def repair(turns: DataFrame, conversation: str = "conv_id") -> tuple[DataFrame,
             found = cheapest_edits(strings)
             cost, audit = zip(*[found[s] for s in strings]) if strings else ((), ())
             output = [repaired_order(*row) for row in zip(strings, batch.column("keys").to_pylist(), audit)]
-            yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in counts], pa.array(cost, pa.int64()), pa.array(audit, pa.string()), pa.array(output, to_arrow_type(OUTPUT))],
-                [*counts, "cost", "audit", "output"])
+            made = pa.array(cost, pa.int64()), pa.array(audit, pa.string()), pa.array(output, to_arrow_type(OUTPUT))
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in counts], *made], [*counts, "cost", "audit", "output"])
 
     schema = symbols.select(*counts).schema.add("cost", "long").add("audit", "string").add("output", OUTPUT)
     plans = written(symbols.mapInArrow(plan, schema), "repairs")
-    steps = plans.select("conversation", F.posexplode("output").alias("place", "step")).select("conversation", "place", "step.key", F.col("step.role").alias("given"))
+    steps = plans.select("conversation", F.posexplode("output").alias("place", "step")).select(
+        "conversation", "place", "step.key", F.col("step.role").alias("given"))
     # Turns with equal role and text are duplicates, of which at most the first stays.
     texts = turns.select("conversation", _turn_key().alias("key"), "role", "text").dropDuplicates(["conversation", "key"])
     repaired = steps.join(texts, ["conversation", "key"], "left").select(
-        F.col("conversation").alias(conversation), "place", F.coalesce("given", "role").alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+        F.col("conversation").alias(conversation), "place", F.coalesce("given", "role").alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"))
     return plans.drop("output").withColumnRenamed("conversation", conversation), repaired
 
 
