@@ -71,4 +71,5 @@ def surplus_rows(before: DataFrame, after: DataFrame, by: list[str]) -> DataFram
     both = before.withColumn("_n", F.lit(-1)).unionByName(after.withColumn("_n", F.lit(1)))
     surplus = (both.join(differing_parts(before, after, by), [*by, "part"], "left_semi")
                .groupBy(*by, "hash").agg(F.sum("_n").alias("_n")).where("_n != 0"))
-    return surplus.groupBy(*by).agg(F.sum(F.greatest("_n", F.lit(0))).alias("added"), F.sum(F.greatest(-F.col("_n"), F.lit(0))).alias("removed"))
+    return surplus.groupBy(*by).agg(F.sum(F.greatest("_n", F.lit(0))).alias("added"),
+                                    F.sum(F.greatest(-F.col("_n"), F.lit(0))).alias("removed"))

@@ -58,7 +58,8 @@ def version_switch(scores: DataFrame, labels: DataFrame, threshold: float) -> Da
     right = lambda answer: answer.cast("int") == label
     return j.groupBy("anio", "old_version", "new_version").agg(
         count_if(both).alias("scored_both"), count_if(old.isNotNull() & new.isNull()).alias("only_old"),
-        count_if(new.isNotNull() & old.isNull()).alias("only_new"), count_if(~was & now).alias("gained"), count_if(was & ~now).alias("lost"),
+        count_if(new.isNotNull() & old.isNull()).alias("only_new"),
+        count_if(~was & now).alias("gained"), count_if(was & ~now).alias("lost"),
         F.avg(new - old).alias("mean_change"), F.avg(F.abs(new - old)).alias("mean_abs_change"),
         count_if(both & label.isNotNull()).alias("labelled"),
         count_if(~right(was) & right(now)).alias("corrected"), count_if(right(was) & ~right(now)).alias("spoiled"))

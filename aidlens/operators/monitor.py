@@ -113,7 +113,8 @@ def binned_psi(counts: DataFrame, keys: list[str], edges: DataFrame | None = Non
     few = edges.where(F.coalesce(F.size("edges"), F.lit(0)) < 3).select(*keys)
     psi = by_bin.unionByName(psi_from_counts(counts.join(few, keys, "left_semi"), keys))
     filled = _added(known, keys).where("_bn > 0 and _cn > 0").select(*keys, F.lit(True).alias("_filled"))
-    return psi.join(filled, keys, "left").select(*keys, F.col("categories").alias("bins"), F.when(F.col("_filled"), F.col("psi")).alias("psi"))
+    return psi.join(filled, keys, "left").select(
+        *keys, F.col("categories").alias("bins"), F.when(F.col("_filled"), F.col("psi")).alias("psi"))
 
 
 def numeric_psi(baseline: DataFrame, current: DataFrame, features=NUMERIC_FEATURES,

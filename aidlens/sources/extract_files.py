@@ -134,7 +134,9 @@ def read_extract_files(spark: SparkSession, paths: list[str], expected_columns:
     year = F.regexp_extract("path", year_pattern, 1).cast("int")
     out = report.join(counts, "path", "left").select(
         year.alias("anio"), "path", "encoding", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "header_ok")
-    return (rows.withColumn("_anio", F.regexp_extract("_path", year_pattern, 1).cast("int")).drop("_path") if rows is not None else None), out
+    if rows is not None:
+        rows = rows.withColumn("_anio", F.regexp_extract("_path", year_pattern, 1).cast("int")).drop("_path")
+    return rows, out
 
 
 def import_extract_files(spark: SparkSession, paths: list[str], columns: list[str], out_dir: str,
