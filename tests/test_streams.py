@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aidlens.operators import requests as R
 from aidlens.streaming import log_stream, requests_stream, throttle_stream
-from aidlens.streaming.runs import STORE_KEY
+from aidlens.streaming.runs import STORE_KEY, write_batch
 
 
 def split_by(df, column, parts):
@@ -109,3 +109,11 @@ def test_streams_without_input(spark, requests):
     throttle_stream.throttle_stream(spark, source.glob, requests[0].schema, source.out + "/throttle", close=True)
     assert requests_stream.ingested(spark, source.out).count() == 0
     assert throttle_stream.throttled(spark, source.out + "/throttle").count() == 0
+
+
+def test_a_batch_has_one_file_for_each_partition(spark):
+    out = "file://" + tempfile.mkdtemp(prefix="aidlens-batch-")
+    rows = spark.range(0, 400, numPartitions=8).select("id", (F.col("id") % 2).alias("day"))
+    write_batch(rows, out, 3, "day")
+    written = spark.read.parquet(out)
+    assert written.count() == 400 and len(written.inputFiles()) == 2
