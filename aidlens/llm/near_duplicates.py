@@ -10,8 +10,8 @@ member with the most company in all of its buckets.  What else links two members
 they differ from the hub h: the difference of x and y is the difference of those two differences.  If x
 and y are similar but not both linked to h, then each has an element of the other's difference among the
 first few of its own.  Those elements are the keys of a second set of smaller buckets, whose hubs are the
-members nearest to h.  Only a link that neither hub takes part in, between members that no other links
-connect, would need a third set.
+members nearest to h.  What is left are members that could be similar though neither hub links their groups.
+All pairs of them that have rare elements in common are compared, so no link that joins two groups is lost.
 
 Null, empty and blank texts have an empty set and are linked with nothing.  Repeated rows are one class.
 """
@@ -33,6 +33,7 @@ from aidlens.llm.hashing import mix, shingle_sets
 
 MINIMA = 192
 MISSED = 3e-7  # share of pairs with the least similarity that may have no bucket in common
+BROADCAST_ELEMENTS = 8_000_000  # 64 MB
 _random = np.random.default_rng(20240607)
 _FACTOR = _random.integers(0, 2**31, (1, MINIMA), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFT = _random.integers(0, 2**32, (1, MINIMA), dtype=np.uint32)
@@ -109,6 +110,14 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
             ["id", "hub", "linked", "apart", "keys"])
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [own.view(np.int64) for own in shingle_sets(batch.column("text"))]
+        ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *sets]))], ["id", "shingles"])
+
+
 def _hub_pairs(members: DataFrame) -> DataFrame:
     """``id``, ``hub`` and ``more`` for members (key, id, rank) of buckets: the hub has the highest rank."""
     buckets = written(members.groupBy("key").agg(F.max(F.struct("rank", "id")).alias("hub"), F.count(F.lit(1)).alias("n"))
@@ -117,33 +126,70 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
             .agg(F.max(F.col("n") > 2).alias("more")))
 
 
+def _rare_links(left: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """All links (a, b) between members (id, component) of different components.
+
+    Similar sets have one of their rarest elements in common, if each gives as many as it may lack in the other and one more."""
+    text = texts.join(bounded_broadcast(left.select("id")), "id", "left_semi").dropDuplicates(["id"])
+    sets = written(text.select("id", "text").mapInArrow(_shingles, "id long, shingles array<long>"), "shingles")
+    every = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("element"))
+    shared = every.groupBy("element").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    rarest = every.join(shared, "element").groupBy("id", "size").agg(F.array_sort(F.collect_list(F.struct("n", "element"))).alias("shared"))
+    # The elements that no other set has are the rarest and link nothing.
+    wanted = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1 - (F.col("size") - F.size("shared"))
+    keys = written(rarest.select("id", "size", F.explode(F.slice("shared", 1, F.greatest(wanted, F.lit(0)))).alias("_e"))
+                   .select("id", "size", "_e.element").join(left, "id"), "keys")
+    one, other = (keys.select("element", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "size", "component")]) for side in "ab")
+    pairs = written(one.join(other, "element").where("id_a < id_b and component_a <> component_b")
+                    .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+                    .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), "pairs")
+    few = (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_ELEMENTS
+    sets_a, sets_b = (sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab")
+    both = pairs.join(F.broadcast(sets_a) if few else sets_a, "a").join(F.broadcast(sets_b) if few else sets_b, "b")
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    needed = written(pairs.select("id").union(pairs.select("hub")).distinct(), "needed")
+    text = written(texts.join(bounded_broadcast(needed), "id", "left_semi").dropDuplicates(["id"]), "texts")
+    # Pairs with one hub stay together, yet a hub with many of them is shared out among tasks.
+    spread = pairs.repartitionByRange(pairs.sparkSession.sparkContext.defaultParallelism, "hub", "id").sortWithinPartitions("hub")
+    both = (spread.join(text, "id")
+            .join(text.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub"))
+    return written(both.select("id", "hub", "more", "text", "hub_text").mapInArrow(
+        partial(_compare, percent=percent), "id long, hub long, linked boolean, apart long, keys array<long>"), "compared")
+
+
+def _links(compared: DataFrame) -> DataFrame:
+    return compared.where("linked").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+
+
+def _finer(compared: DataFrame) -> DataFrame:
+    return compared.select("id", "linked", (-F.col("apart")).alias("rank"), F.explode("keys").alias("element"), "hub").select(
+        "id", "linked", "rank", F.xxhash64("hub", "element").alias("key"))
+
+
 def similar_pairs(sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all sets that agree by ``percent`` or more; ``sets`` has (id, bands), ``texts`` (id, text)."""
     members = sets.select("id", F.explode("bands").alias("key"))
     shared = written(members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "buckets")
     members = written(members.join(shared, "key"), "members")
     company = written(members.groupBy("id").agg(F.sum("n").alias("rank")), "company")
-    pairs = written(_hub_pairs(members.drop("n").join(company, "id")), "pairs")
-    links = []
-    for last in (False, True):
-        if last:
-            pairs = pairs.withColumn("more", F.lit(False))
-        needed = written(pairs.select("id").union(pairs.select("hub")).distinct(), "needed")
-        text = written(texts.join(bounded_broadcast(needed), "id", "left_semi").dropDuplicates(["id"]), "texts")
-        both = (pairs.join(text, "id")
-                .join(text.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub"))
-        compared = written(both.select("id", "hub", "more", "text", "hub_text").mapInArrow(
-            partial(_compare, percent=percent), "id long, hub long, linked boolean, apart long, keys array<long>"), "compared")
-        links.append(compared.where("linked").select(F.col("id").alias("a"), F.col("hub").alias("b")))
-        if last:
-            break
-        finer = compared.select("id", "linked", (-F.col("apart")).alias("rank"),
-                                F.explode("keys").alias("element"), "hub")
-        finer = finer.select("id", "linked", "rank", F.xxhash64("hub", "element").alias("key"))
-        open_keys = written(finer.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("linked").alias("all"))
-                            .where("n > 1 and not all").select("key"), "buckets")
-        pairs = written(_hub_pairs(written(finer.join(open_keys, "key"), "members")), "pairs")
-    return links[0].union(links[1])
+    first = _compared(written(_hub_pairs(members.drop("n").join(company, "id")), "pairs"), texts, percent)
+    finer = _finer(first)
+    open_keys = written(finer.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("linked").alias("all"))
+                        .where("n > 1 and not all").select("key"), "buckets")
+    second = _compared(written(_hub_pairs(written(finer.join(open_keys, "key"), "members")), "pairs"), texts, percent)
+    groups = written(connected_components(_links(first).union(_links(second))), "groups")
+    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    finest = (_finer(second).join(groups, F.col("id") == F.col("node"), "left")
+              .select("key", "id", F.coalesce("component", "id").alias("component")))
+    apart = finest.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    left = written(finest.join(apart, "key", "left_semi").select("id", "component").distinct(), "left")
+    if left.isEmpty():
+        return links
+    return links.union(_rare_links(left, texts, percent))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
