@@ -80,14 +80,15 @@ def test_near_duplicate_groups_are_the_linked_ones(docs, texts, nothing):
     assert near_duplicates.near_duplicate_groups(nothing, 85).count() == 0
 
 
-def test_similar_texts_are_linked_when_other_texts_come_between_them(spark):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_similar_texts_are_linked_when_other_texts_come_between_them(spark, percent):
     before, shared, after = ([f"{name}{i}" for i in range(n)] for name, n in (("a", 20), ("b", 60), ("c", 20)))
     whole = before + shared + after
     # Texts 2 to 4 are parts of the first two and lead every bucket that these have in common.
     texts = [whole, ["x"] + whole[1:], before + shared, shared + after, shared]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "id long, text string")
     sets = docs.select("id", F.array(F.lit(1).cast("long")).alias("bands"))
-    found = components.connected_components(near_duplicates.similar_pairs(sets, docs, 85)).collect()
+    found = components.connected_components(near_duplicates.similar_pairs(sets, docs, percent)).collect()
     assert {(r.node, r.component) for r in found} == {(0, 0), (1, 0)}
 
 
