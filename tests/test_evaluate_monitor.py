@@ -3,12 +3,14 @@
 import itertools
 import math
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from aidlens.operators import evaluate as E
 from aidlens.operators import monitor as M
+from aidlens.plans import evaluate_jobs
 
 
 def _scored(spark, pairs):
@@ -151,3 +153,25 @@ def test_live_drift_equals_each_month_by_itself(spark):
     nothing = M.value_counts(baseline.limit(0), M.MODEL_FEATURES)
     assert {(r.psi, r.status) for r in M.live_drift(nothing, M.value_counts(current, M.MODEL_FEATURES, ["month"]), "month").collect()} == {(None, "high_drift")}
     assert M.live_drift(nothing, M.value_counts(current.limit(0), M.MODEL_FEATURES, ["month"]), "month").count() == 0
+
+
+def test_each_month_of_profiles_is_written_to_one_file(spark, tmp_path, monkeypatch):
+    # Requests and applicants are made up for this test.
+    body = '{"NEM": %d, "QUINTIL_SE4": 2, "COD_DEPE": 1, "EDAD": 20, "GENERO": 1, "NACIONALIDAD": 0}'
+    rows = [(f"{month}-{i}", datetime(2025, month, 15), "/predict", body % (300 + i)) for month in (3, 4, 5) for i in range(60)]
+    requests = spark.createDataFrame(rows, "request_id string, received_at timestamp, path string, body string").withColumn(
+        "logged_at", F.col("received_at"))
+    applicants = spark.createDataFrame([(2024, *[float(i % 3)] * 6) for i in range(50)],
+                                       "anio_proceso int, " + ", ".join(f"{f} double" for f in M.MODEL_FEATURES))
+    monkeypatch.setattr(evaluate_jobs.T, "score_requests", lambda *_: requests)
+    monkeypatch.setattr(evaluate_jobs, "analytic", lambda *_: applicants)
+    monkeypatch.setattr(evaluate_jobs, "work_dir", lambda *_: f"file://{tmp_path}/counts")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would hide that many tasks hold values of a month
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        found = evaluate_jobs.live_profile_drift(spark, "").collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert {r.profiles for r in found} == {60} and len(found) == 18
+    assert [len(list(month.glob("*.parquet"))) for month in (tmp_path / "counts").glob("month=*")] == [1, 1, 1]
