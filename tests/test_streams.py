@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aidlens.operators import requests as R
+from aidlens.plans import stream_jobs
 from aidlens.streaming import log_stream, requests_stream, throttle_stream
 from aidlens.streaming.runs import STORE_KEY, write_batch
 
@@ -117,3 +118,15 @@ def test_a_batch_has_one_file_for_each_partition(spark):
     write_batch(rows, out, 3, "day")
     written = spark.read.parquet(out)
     assert written.count() == 400 and len(written.inputFiles()) == 2
+
+
+def test_a_backlog_of_log_files_is_one_batch(spark, tmp_path, monkeypatch):
+    # The log lines are made up for this test.
+    line = ('{"timestamp": "2025-03-01T10:00:0%d.000000+00:00", "level": "INFO", "logger": "api", "event": "request_completed", '
+            '"method": "GET", "path": "/health", "status_code": 200, "duration_ms": 1.5, "request_id": "r%d"}')
+    log = spark.range(0, 3, 1, 3).select(F.lit("2025-03-01 10:00:30").cast("timestamp").alias("shipped_at"), F.lit("api-1").alias("instance"),
+                                         F.format_string(line, "id", "id").alias("line"))
+    log.write.parquet(f"{tmp_path}/request_log.parquet")
+    monkeypatch.setattr(stream_jobs, "work_dir", lambda *_: f"file://{tmp_path}/out")
+    assert [r.requests for r in stream_jobs.request_log_window_stream(spark, str(tmp_path)).collect()] == [3]
+    assert {n for n in os.listdir(tmp_path / "out" / "events") if n.startswith("batch_id=")} == {"batch_id=0", "batch_id=-1"}
