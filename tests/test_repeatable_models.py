@@ -37,3 +37,11 @@ def test_a_saved_model_is_loaded_and_scores_alike(spark, small_dir, monkeypatch)
     monkeypatch.setattr(model_jobs, "fit_frozen_model", None)
     again = model_jobs.score_applicants_batch(spark, small_dir).collect()
     assert before and sorted(before) == sorted(again) == sorted(first.collect())
+
+
+@pytest.mark.parametrize("kind", ["decision_tree", "random_forest"])
+def test_rows_keep_their_node_from_level_to_level(rows, kind):
+    model = MD.estimator(kind, 900, 128, 15)
+    assert model.getCacheNodeIds()
+    kept, walked = (m.fit(MD.fixed_layout(rows, 900)).toDebugString.split("\n", 1)[1] for m in (model, model.copy({model.cacheNodeIds: False})))
+    assert kept == walked  # only the time differs
